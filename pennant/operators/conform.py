@@ -103,14 +103,15 @@ def metric_values(feed: DataFrame) -> DataFrame:
     )
 
 
-def conform_stored(df: DataFrame, table: str, drop_blank_keys: bool = False) -> DataFrame:
+def conform_stored(df: DataFrame, table: str, drop_blank_keys: bool = False, strip_keys: bool = True) -> DataFrame:
     """A stored daily table in the unified row shape (table_name, team, date, 14 metrics).
 
     The team is stripped of outer white space, NaN becomes NULL, and metrics
     of other tables are NULL.  Missing declared columns read as NULL.
     """
     own = spec.TABLE_METRICS[table]
-    cols = [F.lit(table).alias("table_name"), strip_outer_space("team").alias("team"), F.col("date").cast("date")]
+    team = strip_outer_space("team") if strip_keys else F.col("team")
+    cols = [F.lit(table).alias("table_name"), team.alias("team"), F.col("date").cast("date")]
     for m in spec.METRICS:
         if m in own and m in df.columns:
             c = F.col(m).cast(spec.METRIC_TYPES[m])
