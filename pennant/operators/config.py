@@ -47,7 +47,8 @@ class AreaEntry:
 class FeatureMap:
     """Ordered areas per category, each with its listed metrics."""
 
-    def __init__(self, rows: list[tuple]):
+    def __init__(self, rows: list[tuple], category_tables: dict[str, list[str]] | None = None):
+        self.category_tables = category_tables or spec.CATEGORY_TABLES
         seen: dict[tuple, tuple] = {}
         for r in rows:
             cat, area, area_pos, metric, metric_pos, inverse = r
@@ -67,16 +68,18 @@ class FeatureMap:
             self._areas[cat].sort(key=lambda a: (a.area_pos, a.area))
 
     @classmethod
-    def from_df(cls, df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> "FeatureMap":
+    def from_df(
+        cls, df: DataFrame, max_rows: int = MAX_CONFIG_ROWS, category_tables: dict[str, list[str]] | None = None
+    ) -> "FeatureMap":
         rows = df.select("category", "area", "area_pos", "metric", "metric_pos", "inverse").limit(max_rows + 1).collect()
         if len(rows) > max_rows:
             raise ConfigTooLarge(f"feature map has more than {max_rows} rows")
-        return cls([tuple(r) for r in rows])
+        return cls([tuple(r) for r in rows], category_tables)
 
     @property
     def categories(self) -> list[str]:
-        known = [c for c in spec.CATEGORIES if c in self._areas]
-        return known + sorted(c for c in self._areas if c not in spec.CATEGORIES)
+        known = [c for c in self.category_tables if c in self._areas]
+        return known + sorted(c for c in self._areas if c not in self.category_tables)
 
     def areas(self, category: str) -> list[AreaEntry]:
         return self._areas.get(category, [])
@@ -88,7 +91,7 @@ class FeatureMap:
 
     def is_column(self, category: str, metric: str) -> bool:
         """Whether a listed metric is a column of one of the category's source tables."""
-        return spec.METRIC_TABLE.get(metric) in spec.CATEGORY_TABLES.get(category, [])
+        return spec.METRIC_TABLE.get(metric) in self.category_tables.get(category, [])
 
     def listed_metrics(self, category: str) -> list[str]:
         out: list[str] = []

@@ -118,14 +118,16 @@ def merge_pitching(current: DataFrame) -> DataFrame:
     )
 
 
-def category_rows(current: DataFrame, keys: tuple[str, ...] = ("team",)) -> DataFrame:
+def category_rows(
+    current: DataFrame, keys: tuple[str, ...] = ("team",), category_tables: dict[str, list[str]] | None = None
+) -> DataFrame:
     """The raw metric row each entity is scored on, one per category it appears in.
 
     Columns: keys..., category, all 14 metrics (other tables' metrics NULL),
     and ``has_<table>`` flags telling which source tables hold the entity.
     """
     entries = []
-    for cat, tables in spec.CATEGORY_TABLES.items():
+    for cat, tables in (category_tables or spec.CATEGORY_TABLES).items():
         fields = [F.lit(cat).alias("category")]
         for m in spec.METRICS:
             t = spec.METRIC_TABLE[m]

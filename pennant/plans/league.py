@@ -102,7 +102,7 @@ class Scored:
 
     @cached_property
     def category_rows(self) -> DataFrame:
-        return merge.category_rows(self.current, self.keys)
+        return merge.category_rows(self.current, self.keys, self.fmap.category_tables)
 
     @cached_property
     def stats(self) -> DataFrame:

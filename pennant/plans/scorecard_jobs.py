@@ -80,7 +80,7 @@ def area_metric_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         ).alias("p"),
     ).select("category", "p.metric", "p.has_rows")
     col_of = F.lit(False)
-    for cat, tbls in spec.CATEGORY_TABLES.items():
+    for cat, tbls in lg.fmap.category_tables.items():
         ms = [m for t in tbls for m in spec.TABLE_METRICS[t]]
         col_of = F.when((F.col("category") == cat) & F.col("metric").isin(*ms), True).otherwise(col_of)
     out = (
