@@ -18,7 +18,15 @@ WHITESPACE_CLASS = (
     r"[\x{0009}-\x{000D}\x{001C}-\x{0020}\x{0085}\x{00A0}\x{1680}"
     r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
-_OUTER_SPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+
+# The same characters as one string, for btrim (much cheaper than a regex).
+WHITESPACE_CHARS = (
+    "".join(chr(c) for c in range(0x09, 0x0E))
+    + "".join(chr(c) for c in range(0x1C, 0x21))
+    + "\u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A decimal number: optional sign, digits with an optional point (or a point
 # and digits), optional exponent.  Nothing else ('-', 'NaN', 'inf', '1,234').
@@ -32,7 +40,7 @@ _LONG_LIMIT = 9.2e18
 
 def strip_outer_space(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; keep case and inner text."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _OUTER_SPACE, "")
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITESPACE_CHARS))
 
 
 def entity_key(c: Column | str) -> Column:
@@ -41,15 +49,23 @@ def entity_key(c: Column | str) -> Column:
     return F.when(s != "", s)
 
 
+def decimal_text(stripped: Column) -> Column:
+    """Double of already-stripped decimal text (may be infinite); NULL when not a decimal."""
+    return F.when(stripped.rlike(DECIMAL_PATTERN), stripped.try_cast("double"))
+
+
+def finite(x: Column) -> Column:
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
+
+
 def finite_number(c: Column | str) -> Column:
     """Read text as a decimal number; NULL for anything else or a non-finite result.
 
     The pattern admits only plain decimals, so the cast cannot produce NaN;
     an exponent too large for a double gives infinity, which is dropped.
+    For many columns at once prefer the staged form of ``conform_feed``.
     """
-    s = strip_outer_space(c)
-    x = F.when(s.rlike(DECIMAL_PATTERN), s.try_cast("double"))
-    return F.when(F.abs(x) < F.lit(float("inf")), x)
+    return finite(decimal_text(strip_outer_space(c)))
 
 
 def whole_number(x: Column) -> Column:

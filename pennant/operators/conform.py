@@ -12,42 +12,68 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant import spec
-from pennant.functions.text import entity_key, feed_date, finite_number, nan_to_null, strip_outer_space, whole_number
+from pennant.functions.text import (
+    decimal_text,
+    entity_key,
+    feed_date,
+    finite,
+    finite_number,
+    nan_to_null,
+    strip_outer_space,
+    whole_number,
+)
 
 
 def _belongs(metric: str) -> Column:
     return F.col("table_name") == spec.METRIC_TABLE[metric]
 
 
+def feed_keys(feed: DataFrame) -> DataFrame:
+    """Feed lines with the key typed and each metric's text stripped but not yet parsed.
+
+    Key columns (team, date) are all that grouping needs, so reductions such
+    as keep-last can run on this shape and parse metric text only for the
+    rows they keep.  Metrics of other tables are NULL.  Two projections keep
+    each string function evaluated once per value (Spark shares no
+    subexpression between CASE branches and will not collapse projections
+    when that would repeat a costly expression).
+    """
+    head = ["seq", "batch_id", "fetched_at", "table_name"]
+    stripped = feed.select(
+        *head,
+        strip_outer_space("team").alias("team"),
+        "date",
+        *[F.when(_belongs(m), strip_outer_space(m)).alias(m) for m in spec.METRICS],
+    )
+    return stripped.select(
+        *head,
+        F.when(F.col("team") != "", F.col("team")).alias("team"),
+        feed_date("date").alias("date"),
+        *spec.METRICS,
+    )
+
+
+def parse_metrics(df: DataFrame) -> DataFrame:
+    """Turn stripped metric text into the declared types: BIGINT only when whole, DOUBLE when finite."""
+    others = [c for c in df.columns if c not in spec.METRICS]
+    parsed = df.select(*others, *[decimal_text(F.col(m)).alias(m) for m in spec.METRICS])
+    typed = [
+        (whole_number(F.col(m)) if spec.METRIC_TYPES[m].typeName() == "long" else finite(F.col(m))).alias(m)
+        for m in spec.METRICS
+    ]
+    return parsed.select(*others, *typed).select(*df.columns)
+
+
 def conform_feed(feed: DataFrame, distinct_lines: bool = True) -> DataFrame:
     """Typed feed rows, one per arrival.
 
     Columns: seq, batch_id, fetched_at, table_name, team, date, 14 metrics.
     ``distinct_lines`` collapses re-delivered copies (equal ``seq``); callers
     that only take maxima or distinct counts afterwards can skip that shuffle.
-
-    Parsing is staged in three projections (text -> double -> declared type)
-    so each regular expression runs once per value instead of being inlined
-    into every branch of the conditionals that follow.
     """
     if distinct_lines:
         feed = feed.dropDuplicates(["seq"])
-    head = ["seq", "batch_id", "fetched_at", "table_name"]
-    numbers = feed.select(
-        *head,
-        entity_key("team").alias("team"),
-        feed_date("date").alias("date"),
-        *[F.when(_belongs(m), finite_number(F.col(m))).alias(m) for m in spec.METRICS],
-    )
-    return numbers.select(
-        *head,
-        "team",
-        "date",
-        *[
-            (whole_number(F.col(m)) if spec.METRIC_TYPES[m].typeName() == "long" else F.col(m)).alias(m)
-            for m in spec.METRICS
-        ],
-    )
+    return parse_metrics(feed_keys(feed))
 
 
 def valid_lines(conformed: DataFrame) -> DataFrame:

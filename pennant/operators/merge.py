@@ -26,7 +26,9 @@ def keep_last_arrival(valid_feed: DataFrame) -> DataFrame:
     """Per (table_name, team, date) the whole row of the line with the highest seq.
 
     Re-delivered copies share a seq and are whole-row equal, so replaying
-    lines changes nothing and no prior de-duplication is needed.
+    lines changes nothing and no prior de-duplication is needed.  Metric
+    columns ride along untouched, so this runs equally on parsed rows and on
+    ``conform.feed_keys`` rows whose metric text is parsed afterwards.
     """
     best = valid_feed.groupBy(*KEY).agg(F.max(F.struct("seq", *spec.METRICS)).alias("b"))
     return _unpack(best, KEY, "b", ["seq", *spec.METRICS])

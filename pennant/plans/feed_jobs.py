@@ -63,7 +63,7 @@ def fetch_between_dates(spark: SparkSession, data_dir: str, start: dt.date = FET
 
 
 def dedupe_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
-    best = merge.keep_last_arrival(League(spark, data_dir).valid_feed)
+    best = League(spark, data_dir).feed_winners
     return best.select("table_name", "team", "date", "seq", *spec.METRICS)
 
 

@@ -63,6 +63,12 @@ class League:
         """Valid conformed lines; copies are left in (every consumer is copy-proof or de-duplicates)."""
         return conform.valid_lines(conform.conform_feed(self.feed, distinct_lines=False))
 
+    @cached_property
+    def feed_winners(self) -> DataFrame:
+        """The last-arriving valid line per (table, team, date), parsed after the reduction."""
+        raw = conform.valid_lines(conform.feed_keys(self.feed))
+        return conform.parse_metrics(merge.keep_last_arrival(raw))
+
     # -- stored -----------------------------------------------------------------
     @cached_property
     def stored_rows(self) -> DataFrame:

@@ -81,7 +81,7 @@ def catch_up_refresh(
 
 def backfill_merged(lg: League) -> DataFrame:
     """Every valid feed line merged into the stored rows, regardless of marks (not written)."""
-    return merge.merge_rows(lg.stored_rows, lg.valid_feed)
+    return merge.merge_rows(lg.stored_rows, lg.feed_winners)
 
 
 def backfill_daily_tables(spark: SparkSession, data_dir: str, rules: RefreshRules = RefreshRules()) -> DataFrame:
@@ -89,7 +89,7 @@ def backfill_daily_tables(spark: SparkSession, data_dir: str, rules: RefreshRule
     store = DailyStore.create(spark, new_run_dir(spark, "backfill"))
     _quarantine_sink(spark, "backfill")(conform.quarantine(lg.feed))
     run_time = dt.datetime.now().replace(microsecond=0)
-    return incremental.backfill(store, lg.stored_rows, lg.valid_feed, rules, run_time).select(*ROW_COLUMNS)
+    return incremental.backfill(store, lg.stored_rows, lg.feed_winners, rules, run_time).select(*ROW_COLUMNS)
 
 
 def bootstrap_tables(spark: SparkSession, data_dir: str, seed_dir: str | None = None) -> DataFrame:

@@ -52,8 +52,8 @@ def _run(writer, checkpoint: str, available_now: bool = True):
 
 
 def batch_winners(valid_lines: DataFrame) -> DataFrame:
-    """Per key, the best feed row of one micro-batch, in the log shape."""
-    best = merge.keep_last_arrival(valid_lines)
+    """Per key, the best feed row of one micro-batch (metric text parsed after reduction), in the log shape."""
+    best = conform.parse_metrics(merge.keep_last_arrival(valid_lines))
     return best.select(F.lit(True).alias("is_feed"), "seq", *KEY, *spec.METRICS)
 
 
@@ -82,7 +82,7 @@ def stream_latest(spark: SparkSession, feed_stream: DataFrame, paths: StreamPath
     log = RowLog(spark, paths.table("latest"), LOG_SCHEMA)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        valid = conform.valid_lines(conform.conform_feed(batch, distinct_lines=False))
+        valid = conform.valid_lines(conform.feed_keys(batch))
         log.append(batch_winners(valid), epoch)
 
     return _run(feed_stream.writeStream.foreachBatch(per_batch), paths.checkpoint, available_now)
@@ -182,7 +182,7 @@ def stream_upsert(
     def per_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         quarantine_log.append(conform.quarantine(batch), epoch)
-        valid = conform.valid_lines(conform.conform_feed(batch, distinct_lines=False))
+        valid = conform.valid_lines(conform.feed_keys(batch))
         daily.append(batch_winners(valid), epoch)
         batch.unpersist()
         view = log_view(daily.read())
