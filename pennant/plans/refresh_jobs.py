@@ -30,7 +30,7 @@ ROW_COLUMNS = ["table_name", "team", "date", *spec.METRICS]
 
 def _seeded_store(spark: SparkSession, lg: League, job: str) -> DailyStore:
     store = DailyStore.create(spark, new_run_dir(spark, job))
-    incremental.bootstrap_store(store, lg.stored, lg.watermarks)
+    incremental.seed_store(store, lg.stored, lg.watermarks)
     return store
 
 
