@@ -77,13 +77,25 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-def stream_latest(spark: SparkSession, feed_stream: DataFrame, paths: StreamPaths, available_now: bool = True):
+COMPACT_EVERY = 20
+
+MARKS_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("high_watermark", T.DateType())]
+)
+
+
+def stream_latest(
+    spark: SparkSession, feed_stream: DataFrame, paths: StreamPaths, available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
+):
     """Keep the latest-arriving row per (table, team, date) of the feed; returns the started query."""
     log = RowLog(spark, paths.table("latest"), LOG_SCHEMA)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         valid = conform.valid_lines(conform.feed_keys(batch))
         log.append(batch_winners(valid), epoch)
+        if compact_every and epoch % compact_every == compact_every - 1:
+            log.compact(log_view(log.read()), epoch)
 
     return _run(feed_stream.writeStream.foreachBatch(per_batch), paths.checkpoint, available_now)
 
@@ -147,9 +159,11 @@ def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def seed_log(spark: SparkSession, stored_rows: DataFrame, paths: StreamPaths) -> None:
-    """Write the stored rows, reduced per key, as the base of the daily-table log."""
+    """Write the stored rows, reduced per key, as the base of the daily-table log, and their marks."""
     base = merge.reduce_stored(stored_rows).select(F.lit(False).alias("is_feed"), F.lit(None).cast("long").alias("seq"), *KEY, *spec.METRICS)
     RowLog(spark, paths.table("daily"), LOG_SCHEMA).append(base, "base")
+    marks = stored_rows.groupBy("table_name").agg(F.max("date").alias("high_watermark"))
+    RowLog(spark, paths.table("marks"), MARKS_SCHEMA).append(marks, "base")
 
 
 def stream_upsert(
@@ -159,6 +173,7 @@ def stream_upsert(
     fmap: FeatureMap | None = None,
     rules: ScoreRules = ScoreRules(),
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
     """Upsert valid lines into the daily tables; quarantine the rest; advance marks; optionally rescore.
 
@@ -179,16 +194,21 @@ def stream_upsert(
     )
     quarantine_log = RowLog(spark, paths.table("quarantine"), q_schema)
 
+    marks_log = RowLog(spark, paths.table("marks"), MARKS_SCHEMA)
+
     def per_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         quarantine_log.append(conform.quarantine(batch), epoch)
-        valid = conform.valid_lines(conform.feed_keys(batch))
-        daily.append(batch_winners(valid), epoch)
+        winners = batch_winners(conform.valid_lines(conform.feed_keys(batch))).persist()
+        daily.append(winners, epoch)
         batch.unpersist()
-        view = log_view(daily.read())
-        marks = view.groupBy("table_name").agg(F.max("date").alias("high_watermark"))
-        marks.write.mode("errorifexists").parquet(f"{paths.table('marks')}/e{epoch:012d}-{run_id()}")
+        # marks only grow, so the batch's own maxima are appended after its data
+        marks_log.append(winners.groupBy("table_name").agg(F.max("date").alias("high_watermark")), epoch)
+        winners.unpersist()
+        if compact_every and epoch % compact_every == compact_every - 1:
+            daily.compact(log_view(daily.read()), epoch)
         if fmap is not None:
+            view = log_view(daily.read())
             scores = Scored(view.select(*KEY, *spec.METRICS), fmap, rules, None).scores
             scores.write.mode("errorifexists").parquet(f"{paths.table('scores')}/e{epoch:012d}-{run_id()}")
 
@@ -203,6 +223,12 @@ def read_stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame
     return spark.read.parquet(f"{paths.table('quarantine')}/*").dropDuplicates(["seq"])
 
 
+def read_stream_marks(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """High-water mark per table of the upserted daily tables (a max over appended maxima)."""
+    marks = RowLog(spark, paths.table("marks"), MARKS_SCHEMA).read()
+    return marks.groupBy("table_name").agg(F.max("high_watermark").alias("high_watermark"))
+
+
 def read_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     from pennant.sources.export import latest_complete
 

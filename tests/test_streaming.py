@@ -63,12 +63,16 @@ def test_stream_upsert_with_restart_equals_backfill(spark, league_dir, feed_part
     lg = League(spark, league_dir)
     fs.seed_log(spark, lg.stored_rows, paths)
     _stage(parts, folder, 2)
-    _finish(fs.stream_upsert(spark, _stream(spark, folder), paths))
+    _finish(fs.stream_upsert(spark, _stream(spark, folder), paths, compact_every=2))
     _stage(parts, folder, 5)
-    _finish(fs.stream_upsert(spark, _stream(spark, folder), paths))
+    _finish(fs.stream_upsert(spark, _stream(spark, folder), paths, compact_every=2))
+    merged = merge.merge_rows(lg.stored_rows, lg.valid_feed)
     got = [tuple(r) for r in fs.read_daily(spark, paths).collect()]
-    want = [tuple(r) for r in merge.merge_rows(lg.stored_rows, lg.valid_feed).collect()]
-    assert oracle.diff(got, want) == ""
+    assert oracle.diff(got, [tuple(r) for r in merged.collect()]) == ""
+    assert any(n.startswith("c") for n in os.listdir(paths.table("daily")))  # a snapshot was written
+    marks = [tuple(r) for r in fs.read_stream_marks(spark, paths).collect()]
+    want_marks = [tuple(r) for r in merged.groupBy("table_name").agg(F.max("date")).collect()]
+    assert oracle.diff(marks, want_marks) == ""
 
 
 def test_stream_latest_and_marks_with_restart(spark, league_dir, feed_parts):
@@ -79,7 +83,7 @@ def test_stream_latest_and_marks_with_restart(spark, league_dir, feed_parts):
     quarantine = fs.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     for upto in (1, 3, 5):
         _stage(parts, folder, upto)
-        _finish(fs.stream_latest(spark, _stream(spark, folder), latest))
+        _finish(fs.stream_latest(spark, _stream(spark, folder), latest, compact_every=2))
         _finish(fs.stream_marks(spark, _stream(spark, folder), marks))
         _finish(fs.stream_quarantine(spark, _stream(spark, folder), quarantine))
     con = oracle.duck(league_dir)
