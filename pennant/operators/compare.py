@@ -65,8 +65,13 @@ def benchmark_choice(scores: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def entity_vs_benchmark(scores: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Every entity's area scores beside its benchmark's."""
+def entity_vs_benchmark(scores: DataFrame, leaders: DataFrame, leaders_vs: str = "overall") -> DataFrame:
+    """Every entity's area scores beside its benchmark's.
+
+    Leaders are labelled 'overall_mean' and, by default, get the mean over
+    all entities; ``leaders_vs="top_k"`` gives them the leaders' own mean
+    instead (the label stays), as the original dashboard computed it.
+    """
     lk = leaders.select("category", "team", F.lit(True).alias("is_leader"))
     bench = (
         leader_means(scores, leaders).withColumnRenamed("mean_score", "top_k_mean")
@@ -82,7 +87,9 @@ def entity_vs_benchmark(scores: DataFrame, leaders: DataFrame) -> DataFrame:
             "area_pos",
             "score",
             F.when(F.col("is_leader"), "overall_mean").otherwise("top_k_mean").alias("benchmark"),
-            F.when(F.col("is_leader"), F.col("overall_mean")).otherwise(F.col("top_k_mean")).alias("benchmark_score"),
+            F.when(F.col("is_leader"), F.col("overall_mean" if leaders_vs == "overall" else "top_k_mean"))
+            .otherwise(F.col("top_k_mean"))
+            .alias("benchmark_score"),
         )
     )
 

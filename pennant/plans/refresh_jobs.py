@@ -45,6 +45,12 @@ def extract_ranges(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, r
     return incremental.extract_ranges(tables.read_watermarks(spark, data_dir), as_of, rules)
 
 
+def refresh_status(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, rules: RefreshRules = RefreshRules()) -> DataFrame:
+    """Per stored table: range, due, and how many valid lines and keys the refresh fetches."""
+    lg = League(spark, data_dir)
+    return incremental.refresh_status(lg.feed, lg.watermarks, as_of, rules)
+
+
 def refresh_result(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, rules: RefreshRules = RefreshRules()):
     lg = League(spark, data_dir)
     store = _seeded_store(spark, lg, "refresh")

@@ -124,10 +124,10 @@ def benchmark_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.benchmark_choice(scores, compare.top_k(scores, lg.fmap, k=lg.rules.leaders_k))
 
 
-def entity_vs_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_vs_benchmark(spark: SparkSession, data_dir: str, leaders_vs: str = "overall") -> DataFrame:
     lg = League(spark, data_dir)
     scores = lg.scored.scores
-    return compare.entity_vs_benchmark(scores, compare.top_k(scores, lg.fmap, k=lg.rules.leaders_k))
+    return compare.entity_vs_benchmark(scores, compare.top_k(scores, lg.fmap, k=lg.rules.leaders_k), leaders_vs)
 
 
 def radar_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -146,3 +146,15 @@ def test_merge_prefers_feed_then_highest_seq_then_last_metrics(spark):
     ])
     rows = {r["team"]: (r["SB"], r["CS"]) for r in merge.merge_rows(stored, feed).collect()}
     assert rows == {"A": (3, None), "B": (2, 1)}
+
+
+def test_bootstrap_reads_and_saves_csv_primaries(spark, odd):
+    primary = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    seed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    from pennant.sources.export import write_csv
+
+    write_csv(spark.read.parquet(os.path.join(odd, "run_daily.parquet")).limit(7), os.path.join(seed, "run_daily"))
+    rows = load_with_fallback(spark, primary, seed, "run", fmt="csv")
+    assert rows.count() == 7
+    again = load_with_fallback(spark, primary, None, "run", fmt="csv")  # now the saved primary wins
+    assert again.count() == 7

@@ -139,3 +139,15 @@ def test_one_row_or_all_null_metric_scores_neutral(spark):
     carded = scoring.with_stats(cat_rows, scoring.population_stats(cat_rows, fmap))
     got = {r["area"]: r["score"] for r in scoring.area_scores(carded, scoring.Card(fmap)).collect()}
     assert got == {"x": 0.5, "y": 0.5}
+
+
+def test_leaders_can_be_compared_with_their_own_mean(league):
+    scores, fmap = league["scores"], league["fmap"]
+    leaders = compare.top_k(scores, fmap, k=3)
+    own = compare.entity_vs_benchmark(scores, leaders, leaders_vs="top_k").where(F.col("team") == "A").collect()
+    default = compare.entity_vs_benchmark(scores, leaders).where(F.col("team") == "A").collect()
+    by_area = {r["area"]: r["benchmark_score"] for r in own}
+    assert [by_area[a] for a in AREAS] == pytest.approx([0.75, 0.625, 0.666667, 0.583333, 0.5], abs=1e-6)
+    assert {r["benchmark"] for r in own} == {"overall_mean"}
+    by_area = {r["area"]: r["benchmark_score"] for r in default}
+    assert [by_area[a] for a in AREAS] == pytest.approx([0.447917, 0.489583, 0.458333, 0.5625, 0.5], abs=1e-6)
