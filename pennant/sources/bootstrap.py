@@ -8,7 +8,8 @@ but cannot be read is treated as missing for this load and left in place.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from pennant import spec
@@ -34,12 +35,9 @@ def _readable(spark: SparkSession, path: str, table: str, fmt: str = "parquet")
         df = _read(spark, path, table, fmt)
         df.limit(1).count()
         return df
-    except AnalysisException:
+    except (AnalysisException, PySparkException, Py4JJavaError):
+        # a missing path fails analysis; a corrupt file fails the read job
         return None
-    except Exception as e:  # a corrupt file surfaces as a failed read job
-        if "Py4JJavaError" in type(e).__name__ or "SparkException" in str(e) or "Parquet" in str(e):
-            return None
-        raise
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -158,3 +158,16 @@ def test_bootstrap_reads_and_saves_csv_primaries(spark, odd):
     assert rows.count() == 7
     again = load_with_fallback(spark, primary, None, "run", fmt="csv")  # now the saved primary wins
     assert again.count() == 7
+
+
+def test_corrupt_primary_is_treated_as_missing_and_left_in_place(spark, odd):
+    primary = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    seed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.read.parquet(os.path.join(odd, "def_daily.parquet")).limit(3).write.parquet(os.path.join(seed, "def_daily.parquet"))
+    bad = os.path.join(primary, "def_daily.parquet")
+    with open(bad, "wb") as fh:
+        fh.write(b"made-up bytes that are not Parquet" * 10)  # a deliberately corrupted file for the test
+    rows = load_with_fallback(spark, primary, seed, "def")
+    assert rows.count() == 3
+    with open(bad, "rb") as fh:
+        assert fh.read().startswith(b"made-up bytes")
