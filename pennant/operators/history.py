@@ -46,3 +46,24 @@ def movers(scores_from: DataFrame, scores_to: DataFrame, k: int = 10) -> DataFra
         .where(F.col("rank") <= k)
         .select("category", "area", F.col("rank").cast("int"), "team", "score_from", "score_to", "change")
     )
+
+
+def recent_form(merged: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
+    """Per table, team and metric: the change of a season-to-date total over the last ``days`` days.
+
+    value_from is the team's latest row dated on or before as_of - days,
+    value_to its latest on or before as_of; teams without both rows give
+    nothing.  change is NULL when either value is.
+    """
+    start = as_of - dt.timedelta(days=days)
+    rows = as_of_rows(merged, [start, as_of])
+    per_table = None
+    for t, ms in spec.TABLE_METRICS.items():
+        arr = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in ms])
+        per_table = F.when(F.col("table_name") == t, arr) if per_table is None else per_table.when(F.col("table_name") == t, arr)
+    long = rows.select("as_of", "table_name", "team", F.inline(per_table))
+    a = long.where(F.col("as_of") == start).select("table_name", "team", "metric", F.col("v").alias("value_from"))
+    b = long.where(F.col("as_of") == as_of).select("table_name", "team", "metric", F.col("v").alias("value_to"))
+    return a.join(b, on=["table_name", "team", "metric"]).select(
+        "table_name", "team", "metric", "value_from", "value_to", (F.col("value_to") - F.col("value_from")).alias("change")
+    )

@@ -60,3 +60,12 @@ def score_movers(
     lg = League(spark, data_dir)
     a, b = _two_dates(lg, d1, d2)
     return history.movers(a, b, k)
+
+
+FORM_DAYS = 7
+
+
+def recent_form(spark: SparkSession, data_dir: str, as_of: dt.date = HISTORY_TO, days: int = FORM_DAYS) -> DataFrame:
+    """Each team's production over the last ``days`` days: change of its season-to-date totals."""
+    lg = League(spark, data_dir)
+    return history.recent_form(backfill_merged(lg), as_of, days)
