@@ -18,7 +18,7 @@ from pennant.plans.league import League, Scored
 from pennant.session import new_run_dir
 from pennant.sources import tables
 from pennant.sources.export import read_csv_by_header, write_csv
-from pennant.sources.outputs import publish, write_parquet
+from pennant.sources.outputs import publish_snapshot, write_parquet
 from pennant.sources.store import DailyStore
 from pennant.spec import RefreshRules
 
@@ -115,7 +115,7 @@ def refresh_and_publish_scores(spark: SparkSession, data_dir: str, as_of: dt.dat
     res = refresh_result(spark, data_dir, as_of)
     scores = Scored(res.merged, lg.fmap, lg.rules, None).scores
     snap = scores.select(F.lit(as_of).alias("as_of"), "category", "team", "area", "area_pos", "score")
-    return publish(spark, snap, "score-snapshots")
+    return publish_snapshot(spark, snap, "score-snapshots", as_of)
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,3 +171,15 @@ def test_corrupt_primary_is_treated_as_missing_and_left_in_place(spark, odd):
     assert rows.count() == 3
     with open(bad, "rb") as fh:
         assert fh.read().startswith(b"made-up bytes")
+
+
+def test_a_later_snapshot_for_a_date_replaces_the_earlier_for_readers(spark):
+    from pennant.sources.outputs import publish_snapshot, read_snapshot
+
+    day = dt.date(2025, 10, 5)
+    first = spark.createDataFrame([("a", 1.0)], "team string, score double")
+    second = spark.createDataFrame([("a", 2.0), ("b", 3.0)], "team string, score double")
+    publish_snapshot(spark, first, "test-snapshots", day)
+    got = publish_snapshot(spark, second, "test-snapshots", day)
+    assert sorted(map(tuple, got.collect())) == [("a", 2.0), ("b", 3.0)]
+    assert sorted(map(tuple, read_snapshot(spark, "test-snapshots", day).collect())) == [("a", 2.0), ("b", 3.0)]
