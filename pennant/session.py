@@ -28,8 +28,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def run_id() -> str:
-    """Sortable, unique name of one run: UTC time then a random suffix."""
-    return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
+    """Sortable, unique name of one run: UTC time to the nanosecond, then a random suffix."""
+    ns = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(ns // 1_000_000_000))
+    return f"{stamp}{ns % 1_000_000_000:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
