@@ -70,7 +70,8 @@ def entity_vs_benchmark(scores: DataFrame, leaders: DataFrame, leaders_vs: str =
 
     Leaders are labelled 'overall_mean' and, by default, get the mean over
     all entities; ``leaders_vs="top_k"`` gives them the leaders' own mean
-    instead (the label stays), as the original dashboard computed it.
+    instead (the label stays), for dashboards that compare leaders among
+    themselves.
     """
     lk = leaders.select("category", "team", F.lit(True).alias("is_leader"))
     bench = (
