@@ -27,7 +27,7 @@ def latest_row_per_team(spark: SparkSession, data_dir: str, table: str = "hit")
 
 
 def oldest_row_per_team(spark: SparkSession, data_dir: str, table: str = "pitch1") -> DataFrame:
-    """Each team's first row in date order, as the original report read it."""
+    """Each team's first row in date order (its earliest figures of the season)."""
     lg = League(spark, data_dir)
     return merge.oldest_row(lg.stored_rows, table)
 
