@@ -17,9 +17,9 @@ HISTORY_TO = dt.date(2025, 10, 5)
 MOVERS_K = 10
 
 
-def _scored_as_of(lg: League, dates: list[dt.date]) -> Scored:
+def _scored_as_of(lg: League, dates: list[dt.date], materialize: bool = False) -> Scored:
     rows = history.as_of_rows(backfill_merged(lg), dates)
-    return Scored(rows, lg.fmap, lg.rules, None, keys=("as_of", "team"))
+    return Scored(rows, lg.fmap, lg.rules, None, keys=("as_of", "team"), materialize=materialize)
 
 
 def daily_score_history(
@@ -33,7 +33,7 @@ def daily_score_history(
 
 
 def _two_dates(lg: League, d1: dt.date, d2: dt.date):
-    s = _scored_as_of(lg, [d1, d2])
+    s = _scored_as_of(lg, [d1, d2], materialize=True)
     scores = s.scores
     return scores.where(F.col("as_of") == d1), scores.where(F.col("as_of") == d2)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pennant.operators import conform, merge, scoring
 from pennant.operators.config import FeatureMap
+from pennant.session import shared_root
 from pennant.sources import tables
 from pennant.spec import ScoreRules
 
@@ -74,8 +75,8 @@ class League:
     def stored_rows(self) -> DataFrame:
         return conform.stored_rows(self.stored, drop_blank_keys=True)
 
-    def scored_from(self, rows: DataFrame, quartiles: str | None = None) -> "Scored":
-        return Scored(rows, self.fmap, self.rules, quartiles)
+    def scored_from(self, rows: DataFrame, quartiles: str | None = None, materialize: bool = False) -> "Scored":
+        return Scored(rows, self.fmap, self.rules, quartiles, materialize=materialize)
 
     @cached_property
     def current(self) -> DataFrame:
@@ -89,13 +90,23 @@ class League:
     def scored_q(self) -> "Scored":
         return Scored(self.stored_rows, self.fmap, self.rules, "exact")
 
+    @cached_property
+    def scored_m(self) -> "Scored":
+        """Scoring whose carded rows are checkpointed, for jobs that branch several times from them."""
+        return Scored(self.stored_rows, self.fmap, self.rules, None, materialize=True)
+
+    @cached_property
+    def scored_qm(self) -> "Scored":
+        return Scored(self.stored_rows, self.fmap, self.rules, "exact", materialize=True)
+
 
 class Scored:
     """Scoring of one set of daily rows (table_name, team, date, metrics)."""
 
     def __init__(self, rows: DataFrame, fmap: FeatureMap, rules: ScoreRules, quartiles: str | None,
-                 keys: tuple[str, ...] = ("team",)):
+                 keys: tuple[str, ...] = ("team",), materialize: bool = False):
         self.rows = rows
+        self.materialize = materialize
         self.fmap = fmap
         self.rules = rules
         self.quartiles = quartiles
@@ -120,7 +131,19 @@ class Scored:
 
     @cached_property
     def carded(self) -> DataFrame:
-        return scoring.with_stats(self.category_rows, self.stats, self.pop)
+        """Entity rows with their population statistics.
+
+        With ``materialize`` they are checkpointed into the shared folder
+        (one row per entity and category, far smaller than the inputs), so
+        jobs that derive scores, findings, warnings and advice from them read
+        them once, and lost executors recompute from the checkpoint rather
+        than from the raw tables.
+        """
+        carded = scoring.with_stats(self.category_rows, self.stats, self.pop)
+        if self.materialize:
+            shared_root(carded.sparkSession)
+            carded = carded.checkpoint()
+        return carded
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -110,7 +110,7 @@ def top_k_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leader_means(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = League(spark, data_dir)
-    scores = lg.scored.scores
+    scores = lg.scored_m.scores
     return compare.leader_means(scores, compare.top_k(scores, lg.fmap, k=lg.rules.leaders_k))
 
 
@@ -120,13 +120,13 @@ def overall_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = League(spark, data_dir)
-    scores = lg.scored.scores
+    scores = lg.scored_m.scores
     return compare.benchmark_choice(scores, compare.top_k(scores, lg.fmap, k=lg.rules.leaders_k))
 
 
 def entity_vs_benchmark(spark: SparkSession, data_dir: str, leaders_vs: str = "overall") -> DataFrame:
     lg = League(spark, data_dir)
-    scores = lg.scored.scores
+    scores = lg.scored_m.scores
     return compare.entity_vs_benchmark(scores, compare.top_k(scores, lg.fmap, k=lg.rules.leaders_k), leaders_vs)
 
 
@@ -186,14 +186,14 @@ def advice_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def finding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lg = League(spark, data_dir)
-    s = lg.scored_q
+    s = lg.scored_qm
     return diagnose.finding_lines(
         diagnose.weak_metrics(s.carded, s.card, lg.metric_info), diagnose.risk_warnings(s.carded, s.card)
     )
 
 
 def _report(lg: League) -> DataFrame:
-    s = lg.scored_q
+    s = lg.scored_qm
     return report.team_report(
         s.scores,
         diagnose.advice_by_band(s.scores, lg.advice_rules, lg.rules),
