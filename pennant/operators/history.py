@@ -24,14 +24,28 @@ def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
 
 
 def as_of_rows(merged: DataFrame, as_of_dates: list[dt.date]) -> DataFrame:
-    """Rows (as_of, table_name, team, date, metrics): each team's latest row on or before each as-of date."""
+    """Rows (as_of, table_name, team, date, metrics): each team's latest row on or before each as-of date.
+
+    A row is current from its date until the day before the team's next dated
+    row.  For a contiguous range of as-of dates those days are generated
+    directly (``sequence``), so the work is proportional to the output; any
+    other set of dates is filtered from the list.
+    """
     dated = merged.where(F.col("date").isNotNull())
     w = Window.partitionBy("table_name", "team").orderBy("date")
     nxt = dated.withColumn("_next", F.lead("date").over(w))
-    dates = F.array(*[F.lit(d) for d in sorted(set(as_of_dates))])
-    valid_for = F.filter(
-        dates, lambda d: (d >= F.col("date")) & (F.col("_next").isNull() | (d < F.col("_next")))
-    )
+    days = sorted(set(as_of_dates))
+    contiguous = all((b - a).days == 1 for a, b in zip(days, days[1:]))
+    if contiguous and days:
+        first, last = F.lit(days[0]), F.lit(days[-1])
+        lo = F.greatest(F.col("date"), first)
+        hi = F.least(F.coalesce(F.date_sub(F.col("_next"), 1), last), last)
+        valid_for = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
+    else:
+        dates = F.array(*[F.lit(d) for d in days])
+        valid_for = F.filter(
+            dates, lambda d: (d >= F.col("date")) & (F.col("_next").isNull() | (d < F.col("_next")))
+        )
     return nxt.select(F.explode(valid_for).alias("as_of"), "table_name", "team", "date", *spec.METRICS)
 
 
