@@ -141,3 +141,24 @@ def test_radar_polygons_close_on_their_first_point(spark):
     assert [p[1] for p in team] == [0, 1, 2, 3]
     assert team[3][2:] == team[0][2:]
     assert team[1][3] == pytest.approx(2 * 3.141592653589793 / 3)
+
+
+def test_as_of_rows_agree_for_ranges_and_date_lists(spark):
+    from pennant.operators import history
+
+    rows = []
+    for team, dates in {"A": [1, 3, 7], "B": [5], "C": [9, 10]}.items():
+        for d in dates:
+            rows.append((team, dt.date(2025, 9, d), d, None, 1))
+    rows.append(("A", None, 99, None, 1))  # an undated row never counts
+    hit = spark.createDataFrame(rows, spec.stored_schema("hit"))
+    merged = conform.stored_rows({"hit": hit})
+    days = [dt.date(2025, 9, d) for d in range(2, 9)]
+    via_range = history.as_of_rows(merged, days)
+    via_list = history.as_of_rows(merged, days + [dt.date(2025, 9, 20)]).where(F.col("as_of") <= dt.date(2025, 9, 8))
+    a = sorted((r["as_of"], r["team"], r["date"]) for r in via_range.collect())
+    b = sorted((r["as_of"], r["team"], r["date"]) for r in via_list.collect())
+    assert a == b
+    latest_a = {r[0].day: r[2].day for r in a if r[1] == "A"}
+    assert latest_a == {2: 1, 3: 3, 4: 3, 5: 3, 6: 3, 7: 7, 8: 7}
+    assert not any(r[1] == "C" for r in a)
