@@ -12,9 +12,11 @@ every linked group without comparing all pairs:
    indexed as pairs of one class; the prefix is extended until dropping every
    shingle a linked partner may lack still leaves a single rare shingle or a
    pair in common.
-3. Documents that share an index entry are candidates, verified exactly on
-   their whole sets.  Within an entry everyone is first compared with one
-   pivot; only members that stay in different groups are compared further.
+3. Documents that share an index entry are candidates.  How many entries they
+   share bounds how much their sets can have in common; those that may reach the
+   threshold are verified exactly on their whole sets.  Within an entry everyone
+   is first compared with one pivot; only members that stay in different groups
+   are compared further.
 
 Signatures and sets are computed in the tasks with numpy; everything that
 relates documents is a Spark join or aggregate.
@@ -108,8 +110,8 @@ def _bucket(n: int, ratio: float) -> int:
     return int(np.log(n) / np.log(ratio))
 
 
-def signatures(own: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The index entries of a set; two different sets over the threshold share at least one.
+def signatures(own: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, bool]:
+    """The index entries of a set, and whether rare shingles sufficed; two different sets over the threshold share an entry.
 
     ``own`` is sorted by hash, which with "rare before frequent" is the global order.
     """
@@ -122,7 +124,7 @@ def signatures(own: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarra
     else:
         rare, often = own, own[:0]
     if len(rare) > lacking:
-        return rare[: lacking + 1]
+        return rare[: lacking + 1], True
     out = [rare]
     ratio = 100 / percent
     for system in (_bucket(n, ratio), _bucket(n, ratio) + 1):  # a partner's length lies in the same or a neighbouring bucket
@@ -138,25 +140,26 @@ def signatures(own: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarra
             with np.errstate(over="ignore"):
                 out.append(mix(token[:-step][same] * _U(0x9E3779B97F4A7C15) + mix(token[step:][same]) + _U(system)))
             step += 1
-    return np.concatenate(out)
+    return np.concatenate(out), False
 
 
 def _index(width: int, percent: int, frequent, wanted=None):
-    """Rows ``(entry, set_id, n)``; with ``wanted``, only entries in that bitmap."""
+    """Rows ``(entry, set_id, n, rare)``; with ``wanted``, only entries in that bitmap."""
 
     def run(batches):
         for batch in by_size(batches, "text", 1 << 20):
-            entries, ids, sizes, seen = [], [], [], set()
+            entries, of, seen = [], [], set()
             for own in shingle_sets(batch.column("text"), width):
                 if len(own) and (i := _set_id(own)) not in seen:
                     seen.add(i)
-                    e = signatures(own, frequent.value, percent)
+                    e, rare = signatures(own, frequent.value, percent)
                     e = e[bitmap.contains(wanted.value, e.view(np.int64))] if wanted else e
                     entries.append(e)
-                    ids.append(np.full(len(e), i))
-                    sizes.append(np.full(len(e), len(own)))
+                    of.append((i, len(own), rare))
             if entries:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(sizes), pa.int64())], ["entry", "set_id", "n"])
+                times = [len(e) for e in entries]
+                columns = [np.repeat(np.array(c), times) for c in zip(*of, strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(entries).view(np.int64)), *map(pa.array, columns)], ["entry", "set_id", "n", "rare"])
 
     return run
 
@@ -175,22 +178,49 @@ def _sets(width: int, wanted):
 
 
 class _Join:
-    """The sets of all candidates and the links verified so far."""
+    """The links verified so far."""
 
-    def __init__(self, spark: SparkSession, sets: DataFrame, percent: int):
-        self.spark, self.sets, self.percent = spark, sets, percent
-        self.links = None
+    def __init__(self, docs: DataFrame, width: int, percent: int):
+        self.docs, self.width, self.percent, self.links = docs, width, percent, None
+
+    def may_link(self, pairs: DataFrame) -> DataFrame:
+        """``a, b`` of the pairs that share enough entries; ``pairs`` has a row per shared entry with both sizes and kinds.
+
+        A set indexed by rare shingles alone has all its entries before the others in
+        the global order, so what it shares with another set is at most the entries
+        they share and its remaining shingles.
+        """
+        p = self.percent
+        shared = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), *[F.first(c).alias(c) for c in ("n", "rare", "m", "rare_b")])
+        needed = F.expr(f"ceil({p} * (n + m) / {100 + p})")
+        rest = lambda size: f"ceil({p} * {size} / 100) - 1"
+        beyond = F.expr(f"CASE WHEN rare AND rare_b THEN greatest({rest('n')}, {rest('m')}) WHEN rare THEN {rest('n')} WHEN rare_b THEN {rest('m')} ELSE n + m END")
+        return shared.where((F.col("n") * 100 >= F.col("m") * p) & (F.col("m") * 100 >= F.col("n") * p) & (F.col("shared") + beyond >= needed)).select("a", "b")
 
     def verify(self, pairs: DataFrame) -> None:
         """Keep the pairs ``(a, b)`` whose whole sets reach the threshold."""
-        one = self.sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-        two = self.sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+        spark = self.docs.sparkSession
+        pairs = publish(spark, pairs, "pairs")
+        wanted = bitmap.build(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id")
+        sets = self.docs.mapInArrow(_sets(self.width, wanted), "doc_id long, shingles array<long>")
         both = F.size(F.array_intersect("x", "y"))
-        found = pairs.join(one, "a").join(two, "b").where(100 * both >= self.percent * (F.size("x") + F.size("y") - both)).select("a", "b")
-        found = publish(self.spark, found, "links")
+        found = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
+        found = publish(spark, found.select("a", "b", both.alias("both"), F.size("x").alias("n"), F.size("y").alias("m")), "links")
+        found = found.where(100 * F.col("both") >= self.percent * (F.col("n") + F.col("m") - F.col("both"))).select("a", "b")
         self.links = found if self.links is None else self.links.union(found)
 
 
+def _frequent(spark: SparkSession, repeated: DataFrame) -> np.ndarray:
+    """Shingles in at least 16 sets, or in so many more that no more than the limit are left."""
+    counted = publish(spark, repeated.groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= FREQUENT_FROM), "repeated_shingles")
+    least, total = FREQUENT_FROM, counted.count()
+    while total > FREQUENT_LIMIT:
+        least *= 2
+        total = counted.where(F.col("times") >= least).count()
+    rows = counted.where(F.col("times") >= least).select("shingle").toPandas()
+    return np.sort(rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_shingles, component_id``.
 
@@ -207,49 +237,46 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select("doc_id", "text")
     seen = publish(spark, docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_id long, shingle long, times long"), "shingles")
     described = seen.where("shingle is null").select("doc_id", "n_shingles", "set_id")
-    total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    least = max(FREQUENT_FROM, total // FREQUENT_LIMIT + 1)
-    often = seen.where("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= least).select("shingle").toPandas()
-    frequent = spark.sparkContext.broadcast(np.sort(often["shingle"].to_numpy(dtype=np.int64).view(np.uint64)))
+    frequent = spark.sparkContext.broadcast(_frequent(spark, seen.where("shingle is not null").select("shingle", "times")))
     classes = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("representative"))
 
-    schema = "entry long, set_id long, n long"
+    schema = "entry long, set_id long, n long, rare boolean"
     shared = docs.mapInArrow(_index(width, percent, frequent), schema).groupBy("entry").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo <> hi").select("entry")
     wanted = bitmap.build(shared, "entry")
     index = docs.mapInArrow(_index(width, percent, frequent, wanted), schema).distinct()
-    index = publish(spark, index.join(classes, "set_id").where("representative is not null").select("entry", F.col("representative").alias("doc_id"), "n"), "index")
+    index = publish(spark, index.join(classes, "set_id").where("representative is not null").select("entry", F.col("representative").alias("doc_id"), "n", "rare"), "index")
 
-    candidates = bitmap.build(index.select("doc_id").distinct(), "doc_id")
-    sets = publish(spark, docs.mapInArrow(_sets(width, candidates), "doc_id long, shingles array<long>").join(index.select("doc_id").distinct(), "doc_id", "left_semi"), "sets")
-    join = _Join(spark, sets, percent)
-    groups = _link(spark, join, index, percent)
+    groups = _link(spark, _Join(docs, width, percent), index)
 
     own = classes.join(groups, classes["representative"] == groups["node"], "left").select("set_id", F.coalesce("component", "representative").alias("component_id"))
     return described.join(own, "set_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _link(spark: SparkSession, join: _Join, index: DataFrame, percent: int) -> DataFrame:
+def _link(spark: SparkSession, join: _Join, index: DataFrame) -> DataFrame:
     """Compare until no index entry holds two documents that are in different groups and were not compared."""
-    fits = (F.col("n") * 100 >= F.col("m") * percent) & (F.col("m") * 100 >= F.col("n") * percent)
-    pivots = index.groupBy("entry").agg(F.min(F.struct("doc_id", "n")).alias("p")).select("entry", F.col("p.doc_id").alias("b"), F.col("p.n").alias("m"))
-    first = index.join(pivots, "entry").where((F.col("doc_id") != F.col("b")) & fits).groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b"))
-    join.verify(first)
+
+    def with_pivot(rows: DataFrame, turn: int) -> DataFrame:
+        """Each document with one pivot it may link to, of the pivots of all its entries."""
+        pivot = rows.groupBy("entry").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("h"), "doc_id", "n", "rare", "component")).alias("p"))
+        pivot = pivot.select("entry", F.col("p.doc_id").alias("b"), F.col("p.n").alias("m"), F.col("p.rare").alias("rare_b"), F.col("p.component").alias("other"))
+        return join.may_link(rows.join(pivot, "entry").where("component <> other").withColumnRenamed("doc_id", "a")).groupBy("a").agg(F.min("b").alias("b"))
+
+    join.verify(with_pivot(index.withColumn("component", F.col("doc_id")), 0))
     rows, last, turn = index.count(), None, 0
     while True:
         groups = components(spark, join.links)
-        grouped = publish(spark, index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("entry", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")), "grouped")
+        grouped = publish(spark, index.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "grouped")
         open_ = grouped.groupBy("entry", "component").agg(F.count("*").alias("k")).groupBy("entry").agg(F.sum("k").alias("all"), F.sum(F.col("k") * F.col("k")).alias("within")).where("all * all > within")
         left = open_.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0] or 0
         if not left:
             return groups
-        rest = publish(spark, grouped.join(open_.select("entry"), "entry"), "open")
+        rest = grouped.join(open_.select("entry"), "entry", "left_semi")
         if left <= 2 * rows or left == last:
-            other = rest.select("entry", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-            join.verify(rest.join(other, "entry").where((F.col("component") < F.col("other")) & fits).select(F.col("doc_id").alias("a"), "b").distinct())
+            other = rest.select("entry", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("rare").alias("rare_b"), F.col("component").alias("other"))
+            join.verify(join.may_link(rest.withColumnRenamed("doc_id", "a").join(other, "entry").where("component < other")))
             return components(spark, join.links)
         last, turn = left, turn + 1
-        pivots = rest.groupBy("entry").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("h"), "doc_id", "n", "component")).alias("p")).select("entry", F.col("p.doc_id").alias("b"), F.col("p.n").alias("m"), F.col("p.component").alias("other"))
-        join.verify(rest.join(pivots, "entry").where((F.col("component") != F.col("other")) & fits).groupBy(F.col("doc_id").alias("a")).agg(F.min("b").alias("b")))
+        join.verify(with_pivot(rest, turn))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
