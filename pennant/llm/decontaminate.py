@@ -106,8 +106,9 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10,
     candidates = publish(spark, candidates, "benchmark_by_document")
     again = own.select("row_key", "text").join(broadcast_if_small(candidates.select("row_key"), broadcast_rows), "row_key", "left_semi").dropDuplicates(["row_key"])
     again = again.join(candidates, "row_key").select("row_key", "c", words(F.col("text")).alias("w"))
-    exact = again.select("row_key", F.size("w").alias("n"), F.expr("filter(c, x -> slice(w, x.start + 1, size(x.words)) = x.words)").alias("c")).where("size(c) > 0")
-    exact = publish(spark, exact, "benchmark_passages")
+    exact = again.select("row_key", F.size("w").alias("n"), F.expr("filter(c, x -> slice(w, x.start + 1, size(x.words)) = x.words)").alias("c"))
+    # filtered only once written: a filter here would split the text again for every candidate
+    exact = publish(spark, exact, "benchmark_passages").where("size(c) > 0")
     named = exact.select("row_key", F.explode(F.expr("array_distinct(transform(c, x -> x.window_id))")).alias("window_id")).join(windows.join(held.where("item_id IS NOT NULL"), "words").select("window_id", F.col("item_id").cast("string").alias("item")), "window_id")
     named = named.select("row_key", "item").distinct().groupBy("row_key").agg(F.array_sort(F.collect_list("item")).alias("items"))
     hits = exact.select("row_key", F.expr("array_sort(array_distinct(transform(c, x -> struct(x.start AS start, size(x.words) AS length))))").alias("passages")).join(named, "row_key", "left")
