@@ -36,9 +36,9 @@ def build(df: DataFrame, key: str) -> Broadcast:
             part = used[i : i + 50_000]
             yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(words[part].view(np.int64))], ["word", "bits"])
 
-    rows = df.select(key).mapInArrow(partial, "word int, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toPandas()
+    rows = df.select(key).mapInArrow(partial, "word int, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(WORDS, dtype=np.uint64)
-    words[rows["word"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    words[rows["word"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
     return df.sparkSession.sparkContext.broadcast(words)
 
 

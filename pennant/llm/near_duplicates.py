@@ -217,8 +217,8 @@ def _frequent(spark: SparkSession, repeated: DataFrame) -> np.ndarray:
     while total > FREQUENT_LIMIT:
         least *= 2
         total = counted.where(F.col("times") >= least).count()
-    rows = counted.where(F.col("times") >= least).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+    rows = counted.where(F.col("times") >= least).select("shingle").toArrow()
+    return np.sort(rows["shingle"].to_numpy().view(np.uint64))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
