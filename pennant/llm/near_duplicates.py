@@ -36,10 +36,10 @@ from pennant.sources.outputs import publish
 from pennant.sources.tables import read_table
 
 _U = np.uint64
-#: At most so many shingles count as frequent, which bounds the list each task holds (8 MB).
-FREQUENT_LIMIT = 1 << 20
+#: At most so many shingles count as frequent, which bounds the list each task holds (16 MB).
+FREQUENT_LIMIT = 1 << 21
 #: A shingle in fewer documents than this is never frequent.
-FREQUENT_FROM = 16
+FREQUENT_FROM = 4
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -211,7 +211,7 @@ class _Join:
 
 
 def _frequent(spark: SparkSession, repeated: DataFrame) -> np.ndarray:
-    """Shingles in at least 16 sets, or in so many more that no more than the limit are left."""
+    """Shingles seen in at least 4 sets, or in so many more that no more than the limit are left."""
     counted = publish(spark, repeated.groupBy("shingle").agg(F.sum("times").alias("times")).where(F.col("times") >= FREQUENT_FROM), "repeated_shingles")
     least, total = FREQUENT_FROM, counted.count()
     while total > FREQUENT_LIMIT:
@@ -271,7 +271,7 @@ def _link(spark: SparkSession, join: _Join, index: DataFrame) -> DataFrame:
         if not left:
             return groups
         rest = grouped.join(open_.select("entry"), "entry", "left_semi")
-        if left <= 2 * rows or left == last:
+        if left <= 2 * rows or (last is not None and 2 * left > last):  # pivots no longer settle much
             other = rest.select("entry", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("rare").alias("rare_b"), F.col("component").alias("other"))
             join.verify(join.may_link(rest.withColumnRenamed("doc_id", "a").join(other, "entry").where("component < other")))
             return components(spark, join.links)
