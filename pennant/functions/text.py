@@ -32,8 +32,8 @@ WHITESPACE_CHARS = (
 # and digits), optional exponent.  Nothing else ('-', 'NaN', 'inf', '1,234').
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# A game date: 'YYYY-MM-DD', optionally followed by ' HH:MM:SS'.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+# A game date: 'YYYY-MM-DD', optionally followed by a time of day ' HH:MM:SS', and nothing after it.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 
 _LONG_LIMIT = 9.2e18
 

@@ -19,10 +19,6 @@ from pennant import spec
 MAX_CONFIG_ROWS = 10_000
 
 
-class ConfigTooLarge(ValueError):
-    pass
-
-
 def checked_broadcast(df: DataFrame, max_rows: int = MAX_CONFIG_ROWS) -> DataFrame:
     """Broadcast a lookup table only when its row count is proven small; else leave it to a shuffle join."""
     n = df.limit(max_rows + 1).count()
@@ -68,12 +64,8 @@ class FeatureMap:
             self._areas[cat].sort(key=lambda a: (a.area_pos, a.area))
 
     @classmethod
-    def from_df(
-        cls, df: DataFrame, max_rows: int = MAX_CONFIG_ROWS, category_tables: dict[str, list[str]] | None = None
-    ) -> "FeatureMap":
-        rows = df.select("category", "area", "area_pos", "metric", "metric_pos", "inverse").limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise ConfigTooLarge(f"feature map has more than {max_rows} rows")
+    def from_df(cls, df: DataFrame, category_tables: dict[str, list[str]] | None = None) -> "FeatureMap":
+        rows = df.select("category", "area", "area_pos", "metric", "metric_pos", "inverse").distinct().collect()
         return cls([tuple(r) for r in rows], category_tables)
 
     @property

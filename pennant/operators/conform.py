@@ -137,10 +137,10 @@ def conform_stored(df: DataFrame, table: str, drop_blank_keys: bool = False, str
     """
     own = spec.TABLE_METRICS[table]
     team = strip_outer_space("team") if strip_keys else F.col("team")
-    cols = [F.lit(table).alias("table_name"), team.alias("team"), F.col("date").cast("date")]
+    cols = [F.lit(table).alias("table_name"), team.alias("team"), F.col("date").try_cast("date")]
     for m in spec.METRICS:
         if m in own and m in df.columns:
-            c = F.col(m).cast(spec.METRIC_TYPES[m])
+            c = F.col(m).try_cast(spec.METRIC_TYPES[m])
             if spec.METRIC_TYPES[m].typeName() == "double":
                 c = nan_to_null(c)
         else:

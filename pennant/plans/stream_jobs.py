@@ -13,11 +13,14 @@ from pennant.plans.league import League
 from pennant.session import new_run_dir
 from pennant.streaming import feed_stream as fs
 
-FEED_FILE = "stat_feed.parquet"
+# A pattern, since a stream's path may name one file only through a pattern; it matches a folder of files as well.
+FEED_FILES = "stat_feed.parque[t]"
+# How much of the feed one micro-batch takes; what is left comes in the next.
+BATCH_BYTES = 8 << 30
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fs.read_feed_stream(spark, data_dir, file_glob=FEED_FILE, max_files_per_trigger=1)
+    return fs.read_feed_stream(spark, f"{data_dir.rstrip('/')}/{FEED_FILES}", max_bytes_per_trigger=BATCH_BYTES)
 
 
 def _finish(query) -> None:

@@ -162,3 +162,36 @@ def test_as_of_rows_agree_for_ranges_and_date_lists(spark):
     latest_a = {r[0].day: r[2].day for r in a if r[1] == "A"}
     assert latest_a == {2: 1, 3: 3, 4: 3, 5: 3, 6: 3, 7: 7, 8: 7}
     assert not any(r[1] == "C" for r in a)
+
+
+def test_game_dates_end_with_the_text_and_have_real_times(spark):
+    from pennant.functions.text import feed_date
+
+    given = ["2025-04-01", "2025-04-01 23:59:59", "2025-04-01\n", "2025-04-01 99:99:99"]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(given)], "i int, t string").select("i", feed_date("t").alias("d")).orderBy("i").collect()
+    assert [r.d is not None for r in got] == [True, True, False, False]
+
+
+def test_streams_read_a_feed_of_several_files(spark, data_root, tmp_path):
+    from pennant.plans import stream_jobs
+
+    feed = spark.read.parquet(f"{data_root}/sf0.001/stat_feed.parquet")
+    feed.repartition(3).write.parquet(str(tmp_path / "stat_feed.parquet"))
+    rows = lambda folder: sorted(map(str, stream_jobs.stream_dedupe_latest(spark, folder).collect()))
+    assert rows(str(tmp_path)) == rows(f"{data_root}/sf0.001") != []
+
+
+def test_refresh_sets_aside_lines_with_unreadable_dates(spark, data_root):
+    import datetime as dt
+
+    from pennant.operators import conform, incremental
+    from pennant.plans.league import League
+    from pennant.session import new_run_dir
+    from pennant.sources.store import DailyStore
+
+    lg, seen = League(spark, f"{data_root}/sf0.001"), []
+    feed = spark.read.parquet(f"{data_root}/sf0.001/stat_feed.parquet")
+    store = DailyStore(spark, new_run_dir(spark, "refresh-quarantine"))
+    incremental.seed_store(store, lg.stored, lg.watermarks)
+    incremental.refresh(store, feed, lg.watermarks, dt.date(2025, 9, 1), quarantine_sink=lambda q: seen.append(q.count()))
+    assert seen == [conform.quarantine(feed).count()] and seen[0] > 3
