@@ -50,7 +50,7 @@ def fixed_formats(text: str) -> list[tuple[str, int, int]]:
     if "@" in text:
         out += [("email", *m.span()) for m in EMAIL.finditer(text)]
     if DIGIT.search(text):
-        out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m.group().split("."))]
+        out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) <= 3 and int(p or "0") <= 255 for p in (q.lstrip("0") for q in m.group().split(".")))]
         for m in CARD.finditer(text):
             digits = re.sub("[^0-9]", "", m.group())
             if 14 <= len(digits) <= 19 and _luhn(digits):

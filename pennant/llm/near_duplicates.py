@@ -12,11 +12,11 @@ every linked group without comparing all pairs:
    indexed as pairs of one class; the prefix is extended until dropping every
    shingle a linked partner may lack still leaves a single rare shingle or a
    pair in common.
-3. Documents that share an index entry are candidates.  How many entries they
-   share bounds how much their sets can have in common; those that may reach the
-   threshold are verified exactly on their whole sets.  Within an entry everyone
-   is first compared with one pivot; only members that stay in different groups
-   are compared further.
+3. Documents that share an index entry are candidates.  Their sizes, parity
+   sketches of their sets and how many entries they share each bound how much
+   the sets can have in common; those that may reach the threshold are verified
+   exactly on their whole sets.  Within an entry everyone is first compared with
+   one pivot; only members that stay in different groups are compared further.
 
 Signatures and sets are computed in the tasks with numpy; everything that
 relates documents is a Spark join or aggregate.
@@ -26,7 +26,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant.llm import bitmap
@@ -40,6 +40,9 @@ _U = np.uint64
 FREQUENT_LIMIT = 1 << 21
 #: A shingle in fewer documents than this is never frequent.
 FREQUENT_FROM = 4
+#: Parity sketch of a set: bit i tells whether an odd number of its shingles fall on i.
+SKETCH_BITS = 256
+SKETCH = [f"sketch_{i}" for i in range(SKETCH_BITS // 64)]
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -69,8 +72,17 @@ def _set_id(own: np.ndarray) -> int:
     return int(mix(np.array([np.sum(mix(own ^ _U(0xA5A5A5A5)), dtype=_U) + _U(len(own))], dtype=_U)).view(np.int64)[0])
 
 
+def parity_sketches(sets: list[np.ndarray]) -> list[pa.Array]:
+    """The sketches' columns.  Two sets differ in at least as many shingles as their sketches in bits."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets]) * SKETCH_BITS
+    place = (np.concatenate([*sets, np.empty(0, dtype=_U)]) % _U(SKETCH_BITS)).astype(np.int64)
+    odd = np.bincount(row + place, minlength=len(sets) * SKETCH_BITS) & 1
+    longs = np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(len(sets), len(SKETCH))
+    return [pa.array(longs[:, i]) for i in range(len(SKETCH))]
+
+
 def _describe(width: int):
-    """Per document its set's size and digest; per task the shingles it saw in several different sets."""
+    """Per document its set's size, digest and sketch; per task the shingles it saw in several different sets."""
 
     def repeated(sets):
         values, times = np.unique(np.concatenate(sets), return_counts=True)
@@ -84,14 +96,14 @@ def _describe(width: int):
             for i in range(0, len(values), 100_000):
                 v = values[i : i + 100_000]
                 none = pa.nulls(len(v), pa.int64())
-                yield pa.RecordBatch.from_arrays([none, none, none, pa.array(v), pa.array(times[i : i + 100_000].astype(np.int64))], names)
+                yield pa.RecordBatch.from_arrays([none, none, none, pa.array(v), pa.array(times[i : i + 100_000].astype(np.int64)), *[none] * len(SKETCH)], names)
 
-        names = ["doc_id", "n_shingles", "set_id", "shingle", "times"]
+        names = ["doc_id", "n_shingles", "set_id", "shingle", "times", *SKETCH]
         for batch in by_size(batches, "text"):
             sets = shingle_sets(batch.column("text"), width)
             ids = [_set_id(s) if len(s) else None for s in sets]
             none = pa.nulls(len(sets), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()), none, none], names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(ids, pa.int64()), none, none, *parity_sketches(sets)], names)
             for i, s in zip(ids, sets, strict=True):
                 if i is not None and i not in seen:
                     seen.add(i)
@@ -177,12 +189,24 @@ def _sets(width: int, wanted):
     return run
 
 
+def _with(suffix: str) -> list[Column]:
+    """What a candidate's partner is compared by, under names of its own."""
+    return [F.col(c).alias(c + suffix) for c in ("n", "rare", *SKETCH)]
+
+
 class _Join:
     """The links verified so far."""
 
     def __init__(self, docs: DataFrame, width: int, percent: int):
         self.docs, self.width, self.percent, self.links = docs, width, percent, None
 
+    def alike(self) -> Column:
+        """Whether sizes and sketches of a pair allow a link; part of the join, so other pairs are never rows."""
+        p = self.percent
+        apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
+        sizes = (F.col("n") * 100 >= F.col("n_b") * p) & (F.col("n_b") * 100 >= F.col("n") * p)
+        return sizes & (apart <= F.expr(f"n + n_b - 2 * ceil({p} * (n + n_b) / {100 + p})"))
+
     def may_link(self, pairs: DataFrame) -> DataFrame:
         """``a, b`` of the pairs that share enough entries; ``pairs`` has a row per shared entry with both sizes and kinds.
 
@@ -191,11 +215,11 @@ class _Join:
         they share and its remaining shingles.
         """
         p = self.percent
-        shared = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), *[F.first(c).alias(c) for c in ("n", "rare", "m", "rare_b")])
-        needed = F.expr(f"ceil({p} * (n + m) / {100 + p})")
+        shared = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), *[F.first(c).alias(c) for c in ("n", "rare", "n_b", "rare_b")])
+        needed = F.expr(f"ceil({p} * (n + n_b) / {100 + p})")
         rest = lambda size: f"ceil({p} * {size} / 100) - 1"
-        beyond = F.expr(f"CASE WHEN rare AND rare_b THEN greatest({rest('n')}, {rest('m')}) WHEN rare THEN {rest('n')} WHEN rare_b THEN {rest('m')} ELSE n + m END")
-        return shared.where((F.col("n") * 100 >= F.col("m") * p) & (F.col("m") * 100 >= F.col("n") * p) & (F.col("shared") + beyond >= needed)).select("a", "b")
+        beyond = F.expr(f"CASE WHEN rare AND rare_b THEN greatest({rest('n')}, {rest('n_b')}) WHEN rare THEN {rest('n')} WHEN rare_b THEN {rest('n_b')} ELSE n + n_b END")
+        return shared.where(F.col("shared") + beyond >= needed).select("a", "b")
 
     def verify(self, pairs: DataFrame) -> None:
         """Keep the pairs ``(a, b)`` whose whole sets reach the threshold."""
@@ -235,16 +259,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    seen = publish(spark, docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_id long, shingle long, times long"), "shingles")
-    described = seen.where("shingle is null").select("doc_id", "n_shingles", "set_id")
+    seen = publish(spark, docs.mapInArrow(_describe(width), "doc_id long, n_shingles long, set_id long, shingle long, times long, " + ", ".join(f"{c} long" for c in SKETCH)), "shingles")
+    described = seen.where("shingle is null").select("doc_id", "n_shingles", "set_id", *SKETCH)
     frequent = spark.sparkContext.broadcast(_frequent(spark, seen.where("shingle is not null").select("shingle", "times")))
-    classes = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("representative"))
+    classes = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("representative"), *[F.min(c).alias(c) for c in SKETCH])
 
     schema = "entry long, set_id long, n long, rare boolean"
     shared = docs.mapInArrow(_index(width, percent, frequent), schema).groupBy("entry").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo <> hi").select("entry")
     wanted = bitmap.build(shared, "entry")
     index = docs.mapInArrow(_index(width, percent, frequent, wanted), schema).distinct()
-    index = publish(spark, index.join(classes, "set_id").where("representative is not null").select("entry", F.col("representative").alias("doc_id"), "n", "rare"), "index")
+    index = publish(spark, index.join(classes, "set_id").where("representative is not null").select("entry", F.col("representative").alias("doc_id"), "n", "rare", *SKETCH), "index")
 
     groups = _link(spark, _Join(docs, width, percent), index)
 
@@ -257,9 +281,9 @@ def _link(spark: SparkSession, join: _Join, index: DataFrame) -> DataFrame:
 
     def with_pivot(rows: DataFrame, turn: int) -> DataFrame:
         """Each document with one pivot it may link to, of the pivots of all its entries."""
-        pivot = rows.groupBy("entry").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("h"), "doc_id", "n", "rare", "component")).alias("p"))
-        pivot = pivot.select("entry", F.col("p.doc_id").alias("b"), F.col("p.n").alias("m"), F.col("p.rare").alias("rare_b"), F.col("p.component").alias("other"))
-        return join.may_link(rows.join(pivot, "entry").where("component <> other").withColumnRenamed("doc_id", "a")).groupBy("a").agg(F.min("b").alias("b"))
+        pivot = rows.groupBy("entry").agg(F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("h"), "doc_id", "n", "rare", "component", *SKETCH)).alias("p"))
+        pivot = pivot.select("entry", "p.*").select("entry", F.col("doc_id").alias("b"), F.col("component").alias("other"), *_with("_b"))
+        return join.may_link(rows.join(pivot, "entry").where((F.col("component") != F.col("other")) & join.alike()).withColumnRenamed("doc_id", "a")).groupBy("a").agg(F.min("b").alias("b"))
 
     join.verify(with_pivot(index.withColumn("component", F.col("doc_id")), 0))
     rows, last, turn = index.count(), None, 0
@@ -272,8 +296,8 @@ def _link(spark: SparkSession, join: _Join, index: DataFrame) -> DataFrame:
             return groups
         rest = grouped.join(open_.select("entry"), "entry", "left_semi")
         if left <= 2 * rows or (last is not None and 2 * left > last):  # pivots no longer settle much
-            other = rest.select("entry", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("rare").alias("rare_b"), F.col("component").alias("other"))
-            join.verify(join.may_link(rest.withColumnRenamed("doc_id", "a").join(other, "entry").where("component < other")))
+            other = rest.select("entry", F.col("doc_id").alias("b"), F.col("component").alias("other"), *_with("_b"))
+            join.verify(join.may_link(rest.withColumnRenamed("doc_id", "a").join(other, "entry").where((F.col("component") < F.col("other")) & join.alike())))
             return components(spark, join.links)
         last, turn = left, turn + 1
         join.verify(with_pivot(rest, turn))

@@ -217,3 +217,17 @@ def test_empty_tables_and_odd_rows(spark, docs):
     pages = none.select(F.col("doc_id").alias("page_id"), F.col("lang").alias("url"), F.col("text").alias("html"))
     assert archives.read_archives(*archives.write_archives(pages)).count() == 0
     assert main_text.main_text(pages, main_text.train(pages)).count() == 0
+
+
+def test_sketches_never_differ_in_more_bits_than_the_sets_in_shingles():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 400, size, dtype=np.uint64)) for size in (0, 1, 40, 300, 300, 900)]
+    longs = np.stack([c.to_numpy() for c in near_duplicates.parity_sketches(sets)], 1).view(np.uint64)
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            bits = int(np.bitwise_count(longs[i] ^ longs[j]).sum())
+            assert bits <= len(np.setxor1d(a, b)) and (i != j or bits == 0)
+
+
+def test_an_address_part_of_thousands_of_zeros_is_read():
+    assert identifiers.fixed_formats("0" * 5000 + ".1.2.3")[0][0] == "ip"
