@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pennant.sources.outputs import publish
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -23,6 +25,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos", partiti
         .repartitionByRange(n, *order)
         .withColumn("_pid", F.spark_partition_id())
     )
+    # written, as range partitioning run twice may cut the rows in different places
+    ranged = publish(df.sparkSession, ranged, "ordered")
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = ranged.groupBy("_pid").agg(F.count("*").alias("_n"))
     offsets = counts.select(

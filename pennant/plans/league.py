@@ -75,6 +75,10 @@ class League:
     def stored_rows(self) -> DataFrame:
         return conform.stored_rows(self.stored, drop_blank_keys=True)
 
+    def rows_of(self, *names: str) -> DataFrame:
+        """Stored rows of the named tables; the others are not read."""
+        return conform.stored_rows({t: self.stored[t] for t in names})
+
     def scored_from(self, rows: DataFrame, quartiles: str | None = None, materialize: bool = False) -> "Scored":
         return Scored(rows, self.fmap, self.rules, quartiles, materialize=materialize)
 

@@ -17,7 +17,7 @@ from pennant.operators import conform, incremental, merge
 from pennant.plans.league import League, Scored
 from pennant.session import new_run_dir
 from pennant.sources import tables
-from pennant.sources.export import read_csv_by_header, write_csv
+from pennant.sources.export import mark_complete, read_csv_by_header, write_csv
 from pennant.sources.outputs import publish_snapshot, write_parquet
 from pennant.sources.store import DailyStore
 from pennant.spec import RefreshRules
@@ -119,7 +119,11 @@ def refresh_and_publish_scores(spark: SparkSession, data_dir: str, as_of: dt.dat
 
 
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored table as headed UTF-8 CSV in its own folder of a new export; read back."""
+    """Each stored table as headed UTF-8 CSV in its own folder of a new export; read back.
+
+    The export is marked complete after its last table, so ``latest_complete``
+    never gives readers a half-written one.
+    """
     lg = League(spark, data_dir)
     root = new_run_dir(spark, "csv-export")
     parts = []
@@ -135,6 +139,7 @@ def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         write_csv(src.select(*cols), path)
         back = read_csv_by_header(spark, path, spec.stored_schema(t))
         parts.append(conform.conform_stored(back, t, strip_keys=False))
+    mark_complete(spark, root)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -22,19 +22,17 @@ DEFAULT_REPORT_TEAM = "Seaside Meteors"
 
 def latest_row_per_team(spark: SparkSession, data_dir: str, table: str = "hit") -> DataFrame:
     """Each team's current season-to-date row of one stored table."""
-    lg = League(spark, data_dir)
-    return merge.latest_row(lg.current, table)
+    return merge.latest_row(merge.current_rows(League(spark, data_dir).rows_of(table)), table)
 
 
 def oldest_row_per_team(spark: SparkSession, data_dir: str, table: str = "pitch1") -> DataFrame:
     """Each team's first row in date order (its earliest figures of the season)."""
-    lg = League(spark, data_dir)
-    return merge.oldest_row(lg.stored_rows, table)
+    return merge.oldest_row(League(spark, data_dir).rows_of(table), table)
 
 
 def merge_pitching_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both pitching tables' current rows, joined on team (teams found in either)."""
-    return merge.merge_pitching(League(spark, data_dir).current)
+    return merge.merge_pitching(merge.current_rows(League(spark, data_dir).rows_of("pitch1", "pitch2")))
 
 
 def category_metric_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +59,7 @@ def build_scorecard(spark: SparkSession, data_dir: str, write: bool = True) -> D
 def score_table_wide(spark: SparkSession, data_dir: str, category: str = "batting") -> DataFrame:
     """One row per team of a category with one score column per area, in area order."""
     lg = League(spark, data_dir)
-    s = lg.scored
+    s = lg.scored_from(lg.rows_of(*lg.fmap.category_tables[category]))
     areas = [a.area for a in lg.fmap.areas(category)]
     rows = s.carded.where(F.col("category") == category)
     cols = [s.card.area_score(category, a).alias(a.area) for a in lg.fmap.areas(category)]
@@ -192,13 +190,16 @@ def finding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _report(lg: League) -> DataFrame:
+def _report(lg: League, team: str | None = None) -> DataFrame:
+    """Every team's report, or one's; each scored row carries everyone's statistics, so others can go first."""
     s = lg.scored_qm
+    carded = s.carded if team is None else s.carded.where(F.col("team") == strip_outer_space(F.lit(team)))
+    scores = scoring.area_scores(carded, s.card, s.keys)
     return report.team_report(
-        s.scores,
-        diagnose.advice_by_band(s.scores, lg.advice_rules, lg.rules),
-        diagnose.weak_metrics(s.carded, s.card, lg.metric_info),
-        diagnose.risk_warnings(s.carded, s.card),
+        scores,
+        diagnose.advice_by_band(scores, lg.advice_rules, lg.rules),
+        diagnose.weak_metrics(carded, s.card, lg.metric_info),
+        diagnose.risk_warnings(carded, s.card),
         categories=lg.fmap.categories,
     )
 
@@ -210,10 +211,8 @@ def team_report(spark: SparkSession, data_dir: str, write: bool = True) -> DataF
 
 
 def single_team_report(spark: SparkSession, data_dir: str, team: str = DEFAULT_REPORT_TEAM) -> DataFrame:
-    """One team's rows of the full report; the filter comes last so statistics use everyone."""
-    rep = _report(League(spark, data_dir))
-    wanted = spark.range(1).select(strip_outer_space(F.lit(team)).alias("want"))
-    return rep.join(F.broadcast(wanted), rep["team"] == wanted["want"]).drop("want")
+    """One team's rows of the full report, with statistics over everyone."""
+    return _report(League(spark, data_dir), team)
 
 
 def export_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:

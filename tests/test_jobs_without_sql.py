@@ -129,6 +129,64 @@ def test_csv_export_round_trip_keeps_text_exactly(spark, odd):
     assert oracle.diff([tuple(r) for r in got.collect()], want) == ""
 
 
+def test_csv_keeps_empty_text_apart_from_null(spark):
+    from pennant.sources.export import read_csv_by_header, write_csv
+
+    rows = spark.createDataFrame([("", "a"), (None, "b"), (" ", "c"), ('say "x",\ny', "d")], "t string, k string")
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "texts")
+    write_csv(rows, path)
+    assert sorted(map(tuple, read_csv_by_header(spark, path, rows.schema).collect()), key=lambda r: r[1]) == sorted(map(tuple, rows.collect()), key=lambda r: r[1])
+
+
+def test_readers_find_a_csv_export_once_it_is_complete(spark, odd):
+    from pennant.session import shared_root
+    from pennant.sources.export import latest_complete
+
+    refresh_jobs.export_tables_csv(spark, odd)
+    newest = latest_complete(spark, f"{shared_root(spark)}/pennant/csv-export")
+    assert {spec.stored_name(t) for t in spec.TABLES} <= set(os.listdir(newest))
+
+
+def test_refresh_reports_lines_and_leaves_other_dates_alone(spark, odd):
+    lg = League(spark, odd)
+    store = DailyStore.create(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    incremental.seed_store(store, lg.stored, lg.watermarks)
+    files = lambda: {d: sorted(os.listdir(os.path.join(store.rows_path, d))) for d in os.listdir(store.rows_path) if d.startswith("date=")}
+    before, day = files(), dt.date(2025, 8, 20)
+    result = incremental.refresh(store, lg.feed, spark.createDataFrame([], spec.WATERMARKS_SCHEMA), day)
+    lines = conform.valid_lines(conform.conform_feed(lg.feed)).where(F.col("date").between("2025-08-17", "2025-08-20"))
+    want = {r["table_name"]: r["count"] for r in lines.groupBy("table_name").count().collect()}
+    assert {r["table_name"]: r["lines_fetched"] for r in result.status.collect() if r["lines_fetched"]} == want != {}
+    touched = {f"date={r['date']}" for r in lines.select("date").distinct().collect()}
+    after = files()
+    assert {d for d in after if after[d] != before.get(d)} == touched
+
+
+def test_positions_do_not_depend_on_reused_exchanges(spark, odd):
+    from pennant.plans import feed_jobs
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        pos = [r["pos"] for r in feed_jobs.sort_by_date(spark, odd).select("pos").collect()]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(pos) == list(range(1, len(pos) + 1))
+
+
+def test_one_teams_report_equals_its_rows_of_the_full_report(spark, odd):
+    full = scorecard_jobs.team_report(spark, odd, write=False)
+    team = full.select("team").orderBy("team").first()["team"]
+    want = [tuple(r) for r in full.where(F.col("team") == team).collect()]
+    got = [tuple(r) for r in scorecard_jobs.single_team_report(spark, odd, f" {team}\t").collect()]
+    assert sorted(map(str, got)) == sorted(map(str, want)) != []
+
+
+def test_one_tables_jobs_read_only_that_table(spark, odd):
+    assert {os.path.basename(f) for f in scorecard_jobs.latest_row_per_team(spark, odd, "hit").inputFiles()} == {"hit_daily.parquet"}
+    pitching = scorecard_jobs.merge_pitching_tables(spark, odd).inputFiles()
+    assert {os.path.basename(f) for f in pitching} == {"pitch1_daily.parquet", "pitch2_daily.parquet"}
+
+
 def test_merge_prefers_feed_then_highest_seq_then_last_metrics(spark):
     day = dt.date(2025, 8, 1)
     stored = conform.stored_rows(
