@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from pennant import spec
 
 
+#: Metrics that are averages over the season so far.
+RATES = ("ERA", "WHIP", "FPCT")
+
+
 def date_range(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
@@ -67,17 +71,19 @@ def recent_form(merged: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
 
     value_from is the team's latest row dated on or before as_of - days,
     value_to its latest on or before as_of; teams without both rows give
-    nothing.  change is NULL when either value is.
+    nothing.  change is NULL when either value is.  Rates are no totals and are
+    left out.  Innings are stored with thirds as .1 and .2; their change is a
+    plain number, so from 1449.1 to 1502.0 is 52.667.
     """
     start = as_of - dt.timedelta(days=days)
     rows = as_of_rows(merged, [start, as_of])
     per_table = None
     for t, ms in spec.TABLE_METRICS.items():
-        arr = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in ms])
+        arr = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in ms if m not in RATES])
         per_table = F.when(F.col("table_name") == t, arr) if per_table is None else per_table.when(F.col("table_name") == t, arr)
     long = rows.select("as_of", "table_name", "team", F.inline(per_table))
     a = long.where(F.col("as_of") == start).select("table_name", "team", "metric", F.col("v").alias("value_from"))
     b = long.where(F.col("as_of") == as_of).select("table_name", "team", "metric", F.col("v").alias("value_to"))
-    return a.join(b, on=["table_name", "team", "metric"]).select(
-        "table_name", "team", "metric", "value_from", "value_to", (F.col("value_to") - F.col("value_from")).alias("change")
-    )
+    outs = lambda c: F.floor(c) * 3 + F.round((F.col(c) - F.floor(c)) * 10)
+    change = F.when(F.col("metric") == "IP", (outs("value_to") - outs("value_from")) / 3).otherwise(F.col("value_to") - F.col("value_from"))
+    return a.join(b, on=["table_name", "team", "metric"]).select("table_name", "team", "metric", "value_from", "value_to", change.alias("change"))

@@ -164,6 +164,15 @@ def test_as_of_rows_agree_for_ranges_and_date_lists(spark):
     assert not any(r[1] == "C" for r in a)
 
 
+def test_recent_form_counts_innings_in_thirds_and_leaves_out_rates(spark):
+    from pennant.operators import history
+
+    rows = [("A", dt.date(2025, 9, 1), 3.1, 1449.1, 1.2), ("A", dt.date(2025, 9, 8), 3.0, 1502.0, 1.1)]
+    merged = conform.stored_rows({"pitch1": spark.createDataFrame(rows, spec.stored_schema("pitch1"))})
+    got = history.recent_form(merged, dt.date(2025, 9, 8)).collect()
+    assert [(r["metric"], r["change"]) for r in got] == [("IP", pytest.approx(52 + 2 / 3))]
+
+
 def test_game_dates_end_with_the_text_and_have_real_times(spark):
     from pennant.functions.text import feed_date
 
