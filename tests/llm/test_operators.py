@@ -192,6 +192,21 @@ def test_cross_entropy_prefers_the_target_domain(spark):
     assert got[500] is None and got[501] is None
 
 
+def test_cross_entropy_counts_every_pair_apart(spark):
+    # more distinct words and pairs than a table of a few million slots can tell apart
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(20_000))) for i in range(60)] + [(100, "red green"), (101, "red green blue"), (102, "green red")]
+    own = frame(spark, rows)
+    got = {r.doc_id: r for r in cross_entropy.cross_entropy_difference(own, own.where("doc_id = 101").select("doc_id")).collect()}
+    for i, t in rows[-3:] + rows[:1]:
+        words = t.split()
+        for loss, others in ((got[i].target_loss, [rows[-2]]), (got[i].background_loss, rows)):
+            texts = [o.split() for k, o in others if k != i]
+            one, two, total = collections.Counter(w for o in texts for w in o), collections.Counter(p for o in texts for p in zip(o, o[1:])), sum(map(len, texts))
+            chance = lambda w: (one[w] + 8 / 2**20) / (total + 8)
+            want = [-np.log((two[a, w] + 8 * chance(w)) / (one[a] + 8)) if a else -np.log(chance(w)) for a, w in zip([None, *words], words)]
+            assert loss == pytest.approx(np.mean(want), rel=1e-9)
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     fit, rest = labels.where("doc_id % 5 <> 0"), labels.where("doc_id % 5 = 0")
