@@ -6,6 +6,11 @@ the labelled documents.  In every round, each labels the unlabelled documents
 it is surest of, and the other learns from them.  Finally both are calibrated on
 labelled documents that neither has learned from, and their calibrated votes are
 combined into one score for every document.
+
+All unlabelled documents take part.  Their features are written once; every task
+then scores its own documents and adds up what a Newton step needs of them, so
+only sums of a fixed size reach Spark's driver.  Which documents were handed over
+follows from the earlier rounds' models and is worked out anew in each pass.
 """
 
 from __future__ import annotations
@@ -18,18 +23,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pennant.llm.samples import balanced_ids, unlabelled_ids
+from pennant.llm.samples import balanced_ids
 from pennant.llm.words import BLANK_SEPARATED, by_size, text_bytes, words_of
+from pennant.sources.outputs import publish
 from pennant.sources.tables import read_table
 
-#: Most labelled documents of either kind, and most unlabelled ones, to fit on.
-SAMPLE, POOL = 4000, 4000
+#: Most labelled documents of either kind to fit on.
+SAMPLE = 4000
 ROUNDS = 4
 #: Share of the unlabelled documents that a classifier hands over in a round, and how sure it must be.
 HANDED, SURE = 0.1, 0.95
 #: A document is kept unless its score is below this; well under 0.5, as losing a good document costs more.
 KEEP_FROM = 0.2
 METADATA_SLOTS = 256
+#: Bins per unit of a logit in which documents are ranked, and the largest logit.
+FINE, LARGEST = 64, 30
 
 _BYTE = np.arange(256)
 _KINDS = {
@@ -56,13 +64,19 @@ def text_features(column: pa.Array) -> np.ndarray:
     return np.hstack([dense, np.minimum(dense * 4, 1.0), np.log1p(n)[:, None] / 8, (n == 0)[:, None]]).astype(np.float64)
 
 
-def metadata_features(source: list, lang: list, n_chars: list) -> np.ndarray:
-    """Hashed source, language and length class, and source with length class."""
-    out = np.zeros((len(source), METADATA_SLOTS))
+def metadata_slots(source: list, lang: list, n_chars: list) -> np.ndarray:
+    """Slots of the source, the language, the length class, and the source with the length class."""
+    out = np.zeros((len(source), 4), dtype=np.uint8)
     for i, (s, g, n) in enumerate(zip(source, lang, n_chars, strict=True)):
         long = int(np.log2(max(n or 0, 0) + 1))
-        for name in (f"source {s}", f"lang {g}", f"length {long}", f"{s} {long}"):
-            out[i, zlib.crc32(name.encode()) % METADATA_SLOTS] = 1
+        out[i] = [zlib.crc32(name.encode()) % METADATA_SLOTS for name in (f"source {s}", f"lang {g}", f"length {long}", f"{s} {long}")]
+    return out
+
+
+def metadata_features(slots: np.ndarray) -> np.ndarray:
+    """1 in each of a document's slots, 0 elsewhere."""
+    out = np.zeros((len(slots), METADATA_SLOTS))
+    out[np.arange(len(slots))[:, None], slots] = 1
     return out
 
 
@@ -73,7 +87,7 @@ class Logistic:
     weight: np.ndarray
 
     def logits(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.mean) / self.scale @ self.weight[:-1] + self.weight[-1], -30, 30)
+        return np.clip((x - self.mean) / self.scale @ self.weight[:-1] + self.weight[-1], -LARGEST, LARGEST)
 
 
 def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> Logistic:
@@ -104,33 +118,137 @@ class Model:
         return tuple(1 / (1 + np.exp(-x)) for x in (*logits, both))
 
 
-def co_train(views: list[np.ndarray], label: np.ndarray, rounds: int = ROUNDS) -> Model:
-    """``label`` is 1, 0 or, for unlabelled rows, NaN.  Without both labels every document scores high."""
-    known = np.flatnonzero(~np.isnan(label))
-    if len(np.unique(label[known])) < 2:
+@dataclass
+class Turn:
+    """One round: both models, and for each the ranks below and above which it hands documents over."""
+
+    models: list[Logistic]
+    cuts: list[tuple[float, float]]
+
+
+def _rank(logits: np.ndarray, luck: np.ndarray) -> np.ndarray:
+    """Orders documents by logit, and those in one fine bin by their ``luck`` from 0 to 1."""
+    return np.floor(logits * FINE) + luck
+
+
+def _handed(turns: list[Turn], views: list[np.ndarray], luck: np.ndarray) -> list[np.ndarray]:
+    """The labels that unlabelled documents have got for each view so far; NaN for none."""
+    own, sure = [np.full(len(luck), np.nan) for _ in views], np.log(SURE / (1 - SURE))
+    for turn in turns:
+        for k, other in ((0, 1), (1, 0)):
+            logits = turn.models[k].logits(views[k])
+            rank, left = _rank(logits, luck), np.isnan(own[other])
+            own[other][left & (logits < -sure) & (rank < turn.cuts[k][0])] = 0
+            own[other][left & (logits > sure) & (rank >= turn.cuts[k][1])] = 1
+    return own
+
+
+def _newton_sums(model: Logistic, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For either label: sums of the features and their squares, slope and curvature of the loss; NaN labels are left out."""
+    out = []
+    for label in (0, 1):
+        a = np.hstack([x[y == label], np.ones((int((y == label).sum()), 1))])
+        p = 1 / (1 + np.exp(-model.logits(a[:, :-1])))
+        out.append(np.vstack([a.sum(0), (a * a).sum(0), a.T @ (p - label), (a.T * np.maximum(p * (1 - p), 1e-5)) @ a]))
+    return np.stack(out)
+
+
+def _newton_step(model: Logistic, sums: np.ndarray, ridge: float = 1.0) -> tuple[Logistic, float]:
+    """The model after one step as in ``logistic``, from the sums over all documents, and how far it moved."""
+    n = sums[:, 0, -1]
+    mean = sums[:, 0, :-1].sum(0) / n.sum()
+    scale = np.maximum(np.sqrt(np.maximum(sums[:, 1, :-1].sum(0) / n.sum() - mean**2, 0)), 1e-3)
+    share = np.clip(n[1] / n.sum(), 1e-3, 1 - 1e-3)
+    both = sums[0] * (0.5 / (1 - share)) + sums[1] * (0.5 / share)
+    # the sums are of plain features; this turns them into those of standardized ones
+    turn = np.diag(np.append(1 / scale, 1.0))
+    turn[:-1, -1] = -mean / scale
+    plain = model.weight[:-1] / model.scale
+    weight = np.append(plain * scale, model.weight[-1] + plain @ (mean - model.mean))
+    penalty = np.append(np.full(len(mean), ridge), 1e-3)
+    step = np.linalg.solve(turn @ both[3:] @ turn.T + np.diag(penalty), turn @ both[2] + penalty * weight)
+    far = np.abs(step).max()
+    return Logistic(mean, scale, weight - step * min(1.0, 4 / max(far, 1e-9))), far
+
+
+def _total(pool: DataFrame, sums) -> np.ndarray:
+    """``sums(views, luck)`` added up over all unlabelled documents, first in each task, then in a few groups of tasks."""
+
+    def add(batches):
+        from pyspark import TaskContext
+
+        total = None
+        for batch in batches:
+            for text, slots, luck in zip(*(batch.column(c) for c in ("text", "slots", "luck")), strict=True):
+                luck = np.frombuffer(luck.as_py())
+                views = [np.frombuffer(text.as_py(), np.float32).reshape(len(luck), -1).astype(np.float64), metadata_features(np.frombuffer(slots.as_py(), np.uint8).reshape(-1, 4))]
+                own = sums(views, luck)
+                total = own if total is None else total + own
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() % 16]), pa.array([total.tobytes()], pa.binary())], ["part", "sums"])
+
+    def join(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py()) for x in table["sums"])
+        return pa.table({"sums": pa.array([total.tobytes()], pa.binary())})
+
+    rows = pool.mapInArrow(add, "part long, sums binary").groupBy("part").applyInArrow(join, "sums binary").collect()
+    return sum(np.frombuffer(r.sums) for r in rows)
+
+
+def _cuts(counts: np.ndarray, few: int) -> tuple[float, float]:
+    """Ranks that part the ``few`` lowest and the ``few`` highest documents from the rest, from the documents in each bin."""
+    ends = []
+    for own in (counts, counts[::-1]):
+        upto = np.cumsum(own)
+        at = int(np.searchsorted(upto, few))
+        ends.append(len(own) if at == len(own) else at + (few - upto[at] + own[at]) / own[at])
+    return ends[0] - LARGEST * FINE, len(counts) - ends[1] - LARGEST * FINE
+
+
+def co_train(views: list[np.ndarray], label: np.ndarray, pool: DataFrame, rounds: int = ROUNDS) -> Model:
+    """``views`` and ``label`` are of labelled documents, ``pool`` holds the others.  Without both labels every document scores high."""
+    if len(np.unique(label)) < 2:
         flat = lambda n, w: Logistic(np.zeros(n), np.ones(n), np.append(np.zeros(n), w))
         return Model([flat(v.shape[1], 0.0) for v in views], flat(2, 4.0))
+    known = np.arange(len(label))
     rest, taught = known[::4], np.setdiff1d(known, known[::4])
     if len(np.unique(label[taught])) < 2 or len(np.unique(label[rest])) < 2:
         rest = taught = known
-    open_ = np.flatnonzero(np.isnan(label))
-    own = [np.where(np.isin(np.arange(len(label)), taught), label, np.nan) for _ in views]
-    for turn in range(rounds + 1):
-        models = [logistic(v[~np.isnan(y)], y[~np.isnan(y)]) for v, y in zip(views, own, strict=True)]
-        if turn == rounds:
-            break
-        for k, other in ((0, 1), (1, 0)):
-            left = open_[np.isnan(own[other][open_])]
-            p = 1 / (1 + np.exp(-models[k].logits(views[k][left])))
-            order = np.argsort(p)
-            few = max(1, int(len(open_) * HANDED / 2))
-            own[other][left[order[:few]][p[order[:few]] < 1 - SURE]] = 0
-            own[other][left[order[-few:]][p[order[-few:]] > SURE]] = 1
+    models = [logistic(v[taught], label[taught]) for v in views]
+    pool = publish(pool.sparkSession, pool.mapInArrow(_packed, "text binary, slots binary, luck binary"), "quality_features")
+    turns, bins = [], 2 * LARGEST * FINE + 1
+    for _ in range(rounds if not pool.isEmpty() else 0):
+
+        def ranks(views, luck, turns=tuple(turns), models=tuple(models)):
+            own = _handed(turns, views, luck)
+            counts = [np.bincount((np.floor(models[k].logits(views[k])[np.isnan(own[1 - k])] * FINE)).astype(np.int64) + LARGEST * FINE, minlength=bins) for k in (0, 1)]
+            return np.concatenate([*counts, [len(luck)]]).astype(np.float64)
+
+        found = _total(pool, ranks)
+        few = max(1, int(found[-1] * HANDED / 2))
+        turns.append(Turn(models, [_cuts(found[:bins], few), _cuts(found[bins:-1], few)]))
+        for _ in range(12):
+
+            def sums(views, luck, turns=tuple(turns), models=tuple(models)):
+                return np.concatenate([_newton_sums(m, v, y).ravel() for m, v, y in zip(models, views, _handed(turns, views, luck), strict=True)])
+
+            all_, at, steps = _total(pool, sums), 0, []
+            for m, v in zip(models, views, strict=True):
+                own = _newton_sums(m, v[taught], label[taught])
+                steps.append(_newton_step(m, own + all_[at : at + own.size].reshape(own.shape)))
+                at += own.size
+            models = [m for m, _ in steps]
+            if max(far for _, far in steps) < 0.01:
+                break
     return Model(models, logistic(np.stack([m.logits(v[rest]) for m, v in zip(models, views, strict=True)], 1), label[rest], ridge=0.1))
 
 
+def _slots(batch: pa.RecordBatch) -> np.ndarray:
+    return metadata_slots(*(batch.column(c).to_pylist() for c in ("source", "lang", "n_chars")))
+
+
 def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
-    return [text_features(batch.column("text")), metadata_features(*(batch.column(c).to_pylist() for c in ("source", "lang", "n_chars")))]
+    return [text_features(batch.column("text")), metadata_features(_slots(batch))]
 
 
 def _features(batches):
@@ -140,15 +258,23 @@ def _features(batches):
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.ListArray.from_arrays(pa.array(at), pa.array(both.ravel()))], ["doc_id", "label", "features"])
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, pool: int = POOL) -> Model:
-    """Co-train on at most ``sample`` documents of either label and ``pool`` others: ``labels(doc_id, quality)``."""
-    chosen = balanced_ids(labels, "quality", sample).union(unlabelled_ids(docs, pool)).groupBy("doc_id").agg(F.max("label").alias("label"))
-    rows = docs.select("doc_id", "text", "source", "lang", F.col("n_chars").cast("long")).join(F.broadcast(chosen), "doc_id").mapInArrow(_features, "doc_id long, label int, features array<double>").toPandas()
+def _packed(batches):
+    """The features of many documents in each row."""
+    for batch in by_size(batches, "text"):
+        luck = batch.column("luck").to_numpy().view(np.uint64) / 2.0**64
+        columns = text_features(batch.column("text")).astype(np.float32), _slots(batch), np.minimum(luck, 1 - 2.0**-20)
+        yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["text", "slots", "luck"])
+
+
+def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
+    """Co-train on at most ``sample`` documents of either label, ``labels(doc_id, quality)``, and all other documents."""
+    chosen = F.broadcast(publish(docs.sparkSession, balanced_ids(labels, "quality", sample), "quality_sample"))
+    docs = docs.select("doc_id", "text", "source", "lang", F.col("n_chars").cast("long"))
+    rows = docs.join(chosen, "doc_id").mapInArrow(_features, "doc_id long, label int, features array<double>").toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
-    if rows.empty:
-        return co_train([np.zeros((0, text_features(pa.array([""])).shape[1])), np.zeros((0, METADATA_SLOTS))], np.empty(0))
-    both = np.stack(rows["features"].to_numpy())
-    return co_train([both[:, :-METADATA_SLOTS], both[:, -METADATA_SLOTS:]], rows["label"].to_numpy(dtype=np.float64))
+    both = np.stack(rows["features"].to_numpy()) if len(rows) else np.zeros((0, text_features(pa.array([""])).shape[1] + METADATA_SLOTS))
+    others = docs.join(chosen, "doc_id", "left_anti").withColumn("luck", F.xxhash64("doc_id", "text"))
+    return co_train([both[:, :-METADATA_SLOTS], both[:, -METADATA_SLOTS:]], rows["label"].to_numpy(dtype=np.float64), others)
 
 
 def quality(docs: DataFrame, model: Model) -> DataFrame:

@@ -17,12 +17,6 @@ def balanced_ids(labels: DataFrame, label: str, each: int) -> DataFrame:
     return pick(0).union(pick(1))
 
 
-def unlabelled_ids(docs: DataFrame, most: int) -> DataFrame:
-    """``doc_id`` and a null label of at most ``most`` documents, chosen by a hash of the id."""
-    own = docs.where("doc_id IS NOT NULL").select("doc_id").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(most)
-    return own.withColumn("label", F.lit(None).cast("int"))
-
-
 def held_out(doc_id: Column, folds: int = 5) -> Column:
     """Whether a document belongs to the fold that no label is learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds == 0

@@ -216,6 +216,20 @@ def test_classifiers_on_held_out_documents(spark, data_root):
     assert good.keep[good.quality == 1].mean() > 0.98 and good.keep[good.quality == 0].mean() < 0.05
 
 
+def test_every_unlabelled_document_teaches_the_metadata(spark):
+    # texts made up for the test; the only documents of one source come last in the order of a hash
+    rnd = random.Random(7)
+    good = lambda: " ".join(rnd.choice(["rivers", "carry", "stones", "down", "to", "the", "sea", "while", "birds", "rest", "near", "old", "mills"]) for _ in range(40)) + "."
+    bad = lambda: "BUY NOW!!! $$$ " * 16
+    last = {r.id for r in spark.range(1000, 6000).orderBy(F.xxhash64("id", F.lit(1)).desc()).limit(60).collect()}
+    rows = [(i, bad() if i in last or i < 200 and i % 2 else good(), "en", "small" if i in last else "large", 240, None) for i in [*range(200), *range(1000, 6000)]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = quality.train(docs, spark.createDataFrame([(i, 1 - i % 2) for i in range(200)], "doc_id long, quality int"))
+    found = quality.quality(docs, model).join(docs.select("doc_id", "source"), "doc_id").where("doc_id >= 1000").groupBy("source").agg(F.avg("metadata_score")).collect()
+    score = dict(map(tuple, found))
+    assert score["small"] < 0.2 and score["large"] > 0.5
+
+
 def test_empty_tables_and_odd_rows(spark, docs):
     none = docs.limit(0)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
