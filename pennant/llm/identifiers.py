@@ -61,10 +61,16 @@ def fixed_formats(text: str) -> list[tuple[str, int, int]]:
 
 
 def _pattern(text: str, start: int) -> str | None:
-    """The two words before a place on the same line, in lower case, with the marks that stand right before it."""
-    left = text[max(0, start - 80) : start].rsplit("\n", 1)[-1]
+    """The two words before a place on the same line, in lower case, with the marks that stand right before it.
+
+    Where the line has only one word before the place, a line feed stands for the other.
+    """
+    near = text[max(0, start - 80) : start]
+    left = near.rsplit("\n", 1)[-1]
     marks = re.search(r"[\"'(<\[]*$", left).group()
     before = left[: len(left) - len(marks)].split()
+    if len(before) == 1 and (start <= 80 or "\n" in near):
+        before.insert(0, "\n")
     return " ".join([*before[-2:], marks]).lower() if len(before) >= 2 else None
 
 

@@ -161,6 +161,13 @@ def test_context_discovers_identifiers(spark):
     assert found[51] == [] and found[52] == [] and len(found[3]) == 1
 
 
+def test_one_word_at_the_start_of_a_line_is_context(spark):
+    # keys made up for the test
+    rows = [(i, f'{"first line" if i % 2 else ""}\napi_key="{hashlib.md5(str(i).encode()).hexdigest()}"') for i in range(20)] + [(50, 'api_key="zz-19-top-77"'), (51, 'so\napi_key="zz-19-top-78" end'), (52, 'other="zz-19-top-79"')]
+    found = {r.doc_id: r.spans for r in identifiers.find_identifiers(frame(spark, rows)).collect()}
+    assert [[t[s.start : s.end] for s in found[i]] for i, t in rows[20:]] == [["zz-19-top-77"], ["zz-19-top-78"], []]
+
+
 def test_fingerprints_recover_the_differing_pieces(spark):
     rows = [(1, "a b\nc d\ne f", "a b\nc d\ng h"), (2, "same", "same"), (3, None, ""), (4, "x y " * 5000, "x y " * 4000), (5, " ".join(map(str, range(3000))), " ".join(map(str, range(3000, 6000))))]
     found = {r.doc_id: r for r in fingerprints.compare_versions(spark.createDataFrame(rows, "doc_id long, old string, new string"), "old", ["new"], ["doc_id"], digests=True).collect()}
