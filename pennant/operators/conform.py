@@ -24,10 +24,25 @@ from pennant.functions.text import (
 )
 
 
+QUARANTINE_SCHEMA = "seq long, table_name string, raw_team string, raw_date string, reason string"
+
+
 def _belongs(metric: str) -> Column:
     return F.col("table_name") == spec.METRIC_TABLE[metric]
 
 
+LINE_COLUMNS = ["seq", "batch_id", "fetched_at", "table_name"]
+
+
+def key_columns() -> tuple[list[Column], list[Column]]:
+    """The two projections of ``feed_keys``, which a stream can build once for all its micro-batches."""
+    stripped = [strip_outer_space("team").alias("team"), F.col("date")]
+    stripped += [F.when(_belongs(m), strip_outer_space(m)).alias(m) for m in spec.METRICS]
+    typed = [F.when(F.col("team") != "", F.col("team")).alias("team"), feed_date("date").alias("date")]
+    head = [F.col(c) for c in LINE_COLUMNS]
+    return head + stripped, head + typed + [F.col(m) for m in spec.METRICS]
+
+
 def feed_keys(feed: DataFrame) -> DataFrame:
     """Feed lines with the key typed and each metric's text stripped but not yet parsed.
 
@@ -38,30 +53,24 @@ def feed_keys(feed: DataFrame) -> DataFrame:
     subexpression between CASE branches and will not collapse projections
     when that would repeat a costly expression).
     """
-    head = ["seq", "batch_id", "fetched_at", "table_name"]
-    stripped = feed.select(
-        *head,
-        strip_outer_space("team").alias("team"),
-        "date",
-        *[F.when(_belongs(m), strip_outer_space(m)).alias(m) for m in spec.METRICS],
-    )
-    return stripped.select(
-        *head,
-        F.when(F.col("team") != "", F.col("team")).alias("team"),
-        feed_date("date").alias("date"),
-        *spec.METRICS,
-    )
+    stripped, typed = key_columns()
+    return feed.select(stripped).select(typed)
 
 
-def parse_metrics(df: DataFrame) -> DataFrame:
-    """Turn stripped metric text into the declared types: BIGINT only when whole, DOUBLE when finite."""
-    others = [c for c in df.columns if c not in spec.METRICS]
-    parsed = df.select(*others, *[decimal_text(F.col(m)).alias(m) for m in spec.METRICS])
+def metric_columns() -> tuple[list[Column], list[Column]]:
+    """The two projections of the metrics in ``parse_metrics``."""
     typed = [
         (whole_number(F.col(m)) if spec.METRIC_TYPES[m].typeName() == "long" else finite(F.col(m))).alias(m)
         for m in spec.METRICS
     ]
-    return parsed.select(*others, *typed).select(*df.columns)
+    return [decimal_text(F.col(m)).alias(m) for m in spec.METRICS], typed
+
+
+def parse_metrics(df: DataFrame) -> DataFrame:
+    """Turn stripped metric text into the declared types: BIGINT only when whole, DOUBLE when finite."""
+    others = [F.col(c) for c in df.columns if c not in spec.METRICS]
+    parsed, typed = metric_columns()
+    return df.select(others + parsed).select(others + typed).select(df.columns)
 
 
 def conform_feed(feed: DataFrame, distinct_lines: bool = True) -> DataFrame:
@@ -81,21 +90,24 @@ def valid_lines(conformed: DataFrame) -> DataFrame:
     return conformed.where(F.col("team").isNotNull() & F.col("date").isNotNull())
 
 
+def unusable_reason() -> Column:
+    """Why a feed line cannot be stored: 'bad_team', else 'bad_date', else null."""
+    return F.when(entity_key("team").isNull(), "bad_team").when(feed_date("date").isNull(), "bad_date")
+
+
 def quarantine(feed: DataFrame) -> DataFrame:
     """Feed lines that cannot be stored, with the reason (one row per seq).
 
     reason is 'bad_team' when the stripped team is empty or null, else
     'bad_date' when the date is unreadable.  Raw texts are kept unchanged.
     """
-    team = entity_key("team")
-    date = feed_date("date")
     return (
         feed.select(
             "seq",
             "table_name",
             F.col("team").alias("raw_team"),
             F.col("date").alias("raw_date"),
-            F.when(team.isNull(), "bad_team").when(date.isNull(), "bad_date").alias("reason"),
+            unusable_reason().alias("reason"),
         )
         .where(F.col("reason").isNotNull())
         .dropDuplicates(["seq"])

@@ -10,7 +10,7 @@ value, which is exactly "nulls first" in the declared tie-break.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pennant import spec
@@ -61,6 +61,18 @@ def merge_rows(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return merge_stacked(stack_rows(stored, feed))
 
 
+def upsert(current: DataFrame, new: DataFrame, by_arrival: bool = False) -> DataFrame:
+    """One whole row per key of both, with the ``seq`` it came with.
+
+    A new row replaces the current one; ``by_arrival`` instead keeps the higher ``seq``,
+    below which rows without one lie, so that the same rows may come again later.
+    """
+    tag = lambda df, fresh: df.select(*KEY, F.struct(fresh.alias("fresh"), "seq", *spec.METRICS).alias("b"))
+    old = tag(current, F.lit(False))
+    rows = old.unionByName(tag(new, F.lit(not by_arrival)))
+    return _unpack(rows.groupBy(*KEY).agg(F.max("b").alias("b")), KEY, "b", ["seq", *spec.METRICS])
+
+
 def reduce_stored(stored: DataFrame) -> DataFrame:
     """One row per (table_name, team, date) of stored rows: the one sorting last by its metrics."""
     best = stored.groupBy(*KEY).agg(F.max(F.struct(*spec.METRICS)).alias("b"))
@@ -91,6 +103,25 @@ def current_rows(rows: DataFrame, keys: tuple[str, ...] = ("team",)) -> DataFram
     return rows.groupBy(*keys).agg(*aggs)
 
 
+def latest_rank() -> Column:
+    """A row as a struct that is greater the later the row is.
+
+    Rows with a game date precede those without, then the later date counts, then a feed
+    line before a stored row, then the higher ``seq``, then the metrics.  So the latest
+    rows of two sets of rows give the latest of both, in any order and however often.
+    """
+    return F.struct(F.col("date").isNotNull().alias("dated"), "date", F.col("seq").isNotNull().alias("sent"), "seq", *spec.METRICS).alias("row")
+
+
+def latest_ranked(rows: DataFrame) -> DataFrame:
+    """Each team's latest row of every table, as ``latest_rank`` gives it."""
+    return rows.select("table_name", "team", latest_rank()).groupBy("table_name", "team").agg(F.max("row").alias("row"))
+
+
+def ranked_rows(ranked: DataFrame, *keep: str) -> DataFrame:
+    return ranked.select(*keep, "table_name", "team", "row.date", *[F.col(f"row.{m}").alias(m) for m in spec.METRICS])
+
+
 def latest_row(current: DataFrame, table: str, keys: tuple[str, ...] = ("team",)) -> DataFrame:
     return current.where(F.col(table).isNotNull()).select(
         *keys, *[F.col(f"{table}.{c}").alias(c) for c in ["date", *spec.TABLE_METRICS[table]]]

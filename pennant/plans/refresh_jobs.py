@@ -1,8 +1,9 @@
 """Refresh jobs: bootstrap, incremental refresh, backfill, catch-up and publishing scores.
 
-Every job works on a store it creates in a new run folder under the shared
-folder (``spark.checkpoint.dir``), seeded from the league folder's stored
-tables, so the league folder itself is only ever read.
+``refresh_store`` keeps a store that lasts from run to run.  The other jobs work on
+a store of their own in a new run folder under the shared folder
+(``spark.checkpoint.dir``).  A store starts from the league folder's stored tables,
+which are only ever read.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pennant.plans.league import League, Scored
 from pennant.session import new_run_dir
 from pennant.sources import tables
 from pennant.sources.export import mark_complete, read_csv_by_header, write_csv
-from pennant.sources.outputs import publish_snapshot, write_parquet
+from pennant.sources.outputs import publish_snapshot
 from pennant.sources.store import DailyStore
 from pennant.spec import RefreshRules
 
@@ -28,17 +29,8 @@ CATCH_UP_FROM = dt.date(2025, 9, 29)
 ROW_COLUMNS = ["table_name", "team", "date", *spec.METRICS]
 
 
-def _seeded_store(spark: SparkSession, lg: League, job: str) -> DailyStore:
-    store = DailyStore.create(spark, new_run_dir(spark, job))
-    incremental.seed_store(store, lg.stored, lg.watermarks)
-    return store
-
-
-def _quarantine_sink(spark: SparkSession, job: str):
-    def sink(bad: DataFrame) -> None:
-        write_parquet(bad, new_run_dir(spark, f"{job}-quarantine"))
-
-    return sink
+def _new_store(spark: SparkSession, lg: League, job: str) -> DailyStore:
+    return DailyStore(spark, f"{new_run_dir(spark, job)}/store").start(lg.data_dir, lg.watermarks)
 
 
 def extract_ranges(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, rules: RefreshRules = RefreshRules()) -> DataFrame:
@@ -51,12 +43,19 @@ def refresh_status(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, r
     return incremental.refresh_status(lg.feed, lg.watermarks, as_of, rules)
 
 
-def refresh_result(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, rules: RefreshRules = RefreshRules()):
+def refresh_store(
+    spark: SparkSession, data_dir: str, store_path: str, as_of: dt.date, rules: RefreshRules = RefreshRules()
+) -> incremental.RefreshResult:
+    """Refresh a store that lasts: the first run starts it from the league folder, later runs go on from it."""
     lg = League(spark, data_dir)
-    store = _seeded_store(spark, lg, "refresh")
-    return incremental.refresh(
-        store, lg.feed, store.read_state(), as_of, rules, quarantine_sink=_quarantine_sink(spark, "refresh")
-    )
+    store = DailyStore(spark, store_path)
+    if not store.exists:
+        store.start(data_dir, lg.watermarks)
+    return incremental.refresh(store, incremental.FeedSource(lg.feed), as_of, rules)
+
+
+def refresh_result(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF, rules: RefreshRules = RefreshRules()):
+    return refresh_store(spark, data_dir, f"{new_run_dir(spark, 'refresh')}/store", as_of, rules)
 
 
 def refresh_incremental(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -67,6 +66,18 @@ def advance_watermarks(spark: SparkSession, data_dir: str, as_of: dt.date = AS_O
     return refresh_result(spark, data_dir, as_of).state
 
 
+def refresh_from_source(
+    spark: SparkSession, data_dir: str, tables_between: incremental.TypedTables, as_of: dt.date = AS_OF, rules: RefreshRules = RefreshRules()
+) -> DataFrame:
+    """Refresh the stored tables from a source of one's own; returns every merged row.
+
+    ``tables_between(start, end)`` is asked once, for typed rows per table dated from
+    start to end; see ``incremental.TableSource``.
+    """
+    store = _new_store(spark, League(spark, data_dir), "refresh-typed")
+    return incremental.refresh(store, incremental.TableSource(tables_between), as_of, rules).merged.select(*ROW_COLUMNS)
+
+
 def catch_up_refresh(
     spark: SparkSession, data_dir: str, first: dt.date = CATCH_UP_FROM, last: dt.date = AS_OF,
     rules: RefreshRules = RefreshRules(),
@@ -76,11 +87,11 @@ def catch_up_refresh(
     Returns the merged rows after the last run.
     """
     lg = League(spark, data_dir)
-    store = _seeded_store(spark, lg, "catch-up")
+    store = _new_store(spark, lg, "catch-up")
     day = first
     result = None
     while day <= last:
-        result = incremental.refresh(store, lg.feed, store.read_state(), day, rules)
+        result = incremental.refresh(store, incremental.FeedSource(lg.feed), day, rules)
         day += dt.timedelta(days=1)
     return result.merged.select(*ROW_COLUMNS)
 
@@ -92,10 +103,10 @@ def backfill_merged(lg: League) -> DataFrame:
 
 def backfill_daily_tables(spark: SparkSession, data_dir: str, rules: RefreshRules = RefreshRules()) -> DataFrame:
     lg = League(spark, data_dir)
-    store = DailyStore.create(spark, new_run_dir(spark, "backfill"))
-    _quarantine_sink(spark, "backfill")(conform.quarantine(lg.feed))
+    store = DailyStore(spark, f"{new_run_dir(spark, 'backfill')}/store")
     run_time = dt.datetime.now().replace(microsecond=0)
-    return incremental.backfill(store, lg.stored_rows, lg.feed_winners, rules, run_time).select(*ROW_COLUMNS)
+    bad = conform.quarantine(lg.feed)
+    return incremental.backfill(store, lg.stored_rows, lg.feed_winners, rules, run_time, bad).select(*ROW_COLUMNS)
 
 
 def bootstrap_tables(spark: SparkSession, data_dir: str, seed_dir: str | None = None) -> DataFrame:

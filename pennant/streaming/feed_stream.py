@@ -1,11 +1,11 @@
 """Reading the feed as a stream and keeping daily tables, marks, quarantine and scores current.
 
 Sources are file streams with the declared feed schema; progress lives in a
-checkpoint folder, so a stopped query resumes where it left off.  No event
-time watermark is used: a line is never dropped for arriving late.  Every
-sink is either Spark's exactly-once file sink or a ``foreachBatch`` that
-appends to a max-merge log (``RowLog``), so replaying a micro-batch after a
-restart changes nothing.
+checkpoint folder, so a stopped query resumes where it left off.  No event-time
+watermark is used: a line is never dropped for arriving late.  Every output can be
+written twice by a replayed micro-batch without a change: the daily tables record the
+micro-batch together with its rows, the others are versions worked out from the one
+before (``Snapshots``).
 """
 
 from __future__ import annotations
@@ -14,28 +14,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pennant import spec
 from pennant.operators import conform, merge
 from pennant.operators.config import FeatureMap
 from pennant.operators.merge import KEY
 from pennant.plans.league import Scored
-from pennant.session import run_id
+from pennant.sources.outputs import publish
+from pennant.sources.store import DailyStore
 from pennant.spec import ScoreRules
-from pennant.streaming.row_log import RowLog
-
-LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("is_feed", T.BooleanType()),
-        T.StructField("seq", T.LongType()),
-        *spec.ROW_SCHEMA.fields,
-    ]
-)
+from pennant.streaming.snapshots import START, Snapshots
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     reader = spark.readStream.schema(spec.FEED_SCHEMA)
     if max_files_per_trigger:
@@ -51,16 +46,16 @@ def _run(writer, checkpoint: str, available_now: bool = True):
     return q.start()
 
 
-def batch_winners(valid_lines: DataFrame) -> DataFrame:
-    """Per key, the best feed row of one micro-batch (metric text parsed after reduction), in the log shape."""
-    best = conform.parse_metrics(merge.keep_last_arrival(valid_lines))
-    return best.select(F.lit(True).alias("is_feed"), "seq", *KEY, *spec.METRICS)
+def finish(query) -> None:
+    """Wait until a query has read all there is."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
-def log_view(log: DataFrame) -> DataFrame:
-    """Current table of a log: per key, feed beats stored, then highest seq, then metrics."""
-    best = log.groupBy(*KEY).agg(F.max(F.struct("is_feed", "seq", *spec.METRICS)).alias("b"))
-    return best.select(*KEY, "b.is_feed", "b.seq", *[F.col(f"b.{m}").alias(m) for m in spec.METRICS])
+def batch_winners(batch: DataFrame) -> DataFrame:
+    """Per key, the last-arriving valid line of one micro-batch (metric text parsed after reduction)."""
+    return conform.parse_metrics(merge.keep_last_arrival(conform.valid_lines(conform.feed_keys(batch))))
 
 
 @dataclass
@@ -77,160 +72,161 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
-COMPACT_EVERY = 20
-
-MARKS_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("high_watermark", T.DateType())]
-)
-
-
-def stream_latest(
-    spark: SparkSession, feed_stream: DataFrame, paths: StreamPaths, available_now: bool = True,
-    compact_every: int = COMPACT_EVERY,
+def stream_upsert(
+    spark: SparkSession,
+    feed_stream: DataFrame,
+    paths: StreamPaths,
+    fmap: FeatureMap | None = None,
+    rules: ScoreRules = ScoreRules(),
+    available_now: bool = True,
+    quarantine: bool = True,
 ):
-    """Keep the latest-arriving row per (table, team, date) of the feed; returns the started query."""
-    log = RowLog(spark, paths.table("latest"), LOG_SCHEMA)
+    """Upsert valid lines into the daily tables and set the others aside; optionally rescore everyone.
+
+    The tables lie in a ``DailyStore``, started beforehand or else empty.  Each micro-batch
+    writes the game dates it touches anew; its rows, its unusable lines and its number
+    are recorded at once, and a micro-batch that is already recorded is not merged again.
+    With a feature map, the current score table is written after each micro-batch.
+    """
+    store = DailyStore(spark, paths.table("daily"))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        valid = conform.valid_lines(conform.feed_keys(batch))
-        log.append(batch_winners(valid), epoch)
-        if compact_every and epoch % compact_every == compact_every - 1:
-            log.compact(log_view(log.read()), epoch)
+        if store.record.epoch is None or store.record.epoch < epoch:
+            new = publish(spark, batch_winners(batch), "stream-batch")
+            dates = [r["date"] for r in new.select("date").distinct().collect()]
+            bad = conform.quarantine(batch) if quarantine else None
+            store.commit(merge.upsert(store.rows(dates), new, by_arrival=True), bad, epoch=epoch)
+        if fmap is not None:
+            Snapshots(spark, paths.table("scores")).write(Scored(store.rows(), fmap, rules, None).scores, epoch)
 
     return _run(feed_stream.writeStream.foreachBatch(per_batch), paths.checkpoint, available_now)
 
 
-def read_latest(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    view = log_view(RowLog(spark, paths.table("latest"), LOG_SCHEMA).read())
-    return view.select("table_name", "team", "date", "seq", *spec.METRICS)
+def read_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """Current rows of the daily tables, with the ``seq`` they came with."""
+    return DailyStore(spark, paths.table("daily")).rows()
+
+
+def read_stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return DailyStore(spark, paths.table("daily")).quarantined()
+
+
+def read_stream_marks(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """High-water mark per table of the upserted daily tables."""
+    latest = DailyStore(spark, paths.table("daily")).record.latest
+    return spark.createDataFrame(list(latest), "table_name string, high_watermark date")
+
+
+def read_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return Snapshots(spark, paths.table("scores")).current()
+
+
+#: Arrival numbers that one bitmap covers.
+BITMAP_BITS = 8 * 4096
 
 
 def stream_marks(spark: SparkSession, feed_stream: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Per table: greatest valid game date, valid line count (copies once) and last seq.
 
-    Copies are dropped by ``seq`` with streaming state (no watermark, so late
-    lines are never dropped); each micro-batch then appends per-table
-    partials which the reader sums and maximizes.
+    Which lines have been counted is kept as bitmaps over ``seq``, one bit per arrival
+    number: copies and replays set bits that are set already.  Both tables, the bitmaps
+    and the marks drawn from them, are written after each micro-batch.
     """
-    valid = conform.valid_lines(conform.conform_feed(feed_stream, distinct_lines=False)).dropDuplicates(["seq"])
-    parts = RowLog(
-        spark,
-        paths.table("marks"),
-        T.StructType(
-            [
-                T.StructField("table_name", T.StringType()),
-                T.StructField("high_watermark", T.DateType()),
-                T.StructField("valid_lines", T.LongType()),
-                T.StructField("last_seq", T.LongType()),
-                T.StructField("epoch", T.LongType()),
-            ]
-        ),
-    )
+    seen, marks = Snapshots(spark, paths.table("seen")), Snapshots(spark, paths.table("marks"))
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        p = batch.groupBy("table_name").agg(
-            F.max("date").alias("high_watermark"), F.count("*").alias("valid_lines"), F.max("seq").alias("last_seq")
+        valid = conform.valid_lines(conform.feed_keys(batch))
+        new = valid.groupBy("table_name", F.bitmap_bucket_number("seq").alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("seq")).alias("bits"), F.max("date").alias("date"), F.max("seq").alias("seq")
+        )
+        old = seen.before(epoch)
+        both = new if old is None else old.unionByName(new)
+        now = seen.write(
+            both.groupBy("table_name", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"), F.max("date").alias("date"), F.max("seq").alias("seq")), epoch
+        )
+        marks.write(
+            now.groupBy("table_name").agg(
+                F.max("date").alias("high_watermark"), F.sum(F.bitmap_count("bits")).alias("valid_lines"), F.max("seq").alias("last_seq")
+            ),
+            epoch,
         )
-        parts.append(p.withColumn("epoch", F.lit(epoch).cast("long")), epoch)
 
-    return _run(valid.writeStream.foreachBatch(per_batch), paths.checkpoint, available_now)
+    return _run(feed_stream.writeStream.foreachBatch(per_batch), paths.checkpoint, available_now)
 
 
 def read_marks(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    parts = spark.read.parquet(f"{paths.table('marks')}/*")
-    # a replayed epoch may have appended its partial twice: keep one per (epoch, table)
-    one = parts.dropDuplicates(["epoch", "table_name"])
-    return one.groupBy("table_name").agg(
-        F.max("high_watermark").alias("high_watermark"),
-        F.sum("valid_lines").cast("long").alias("valid_lines"),
-        F.max("last_seq").alias("last_seq"),
-    )
+    return Snapshots(spark, paths.table("marks")).current()
 
 
 def stream_quarantine(spark: SparkSession, feed_stream: DataFrame, paths: StreamPaths, available_now: bool = True):
-    """Append unusable lines (once per seq) to a Parquet quarantine sink with exactly-once commits."""
-    bad = conform.quarantine(feed_stream)
-    writer = bad.writeStream.format("parquet").option("path", paths.table("quarantine")).outputMode("append")
+    """Divert unusable lines to a quarantine sink, once per seq, and pass valid ones on unchanged.
+
+    Both go into one Parquet table by Spark's exactly-once file sink, partitioned by
+    whether a line is ``usable``; valid lines keep all their raw columns and copies.
+    """
+    reason = conform.unusable_reason()
+    lines = feed_stream.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
+    writer = lines.writeStream.format("parquet").option("path", paths.table("lines")).partitionBy("usable").outputMode("append")
     return _run(writer, paths.checkpoint, available_now)
 
 
 def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(paths.table("quarantine")).select("seq", "table_name", "raw_team", "raw_date", "reason")
+    bad = spark.read.parquet(paths.table("lines")).where(~F.col("usable").cast("boolean"))
+    return bad.select("seq", "table_name", F.col("team").alias("raw_team"), F.col("date").alias("raw_date"), "reason").dropDuplicates(["seq"])
 
 
-def seed_log(spark: SparkSession, stored_rows: DataFrame, paths: StreamPaths) -> None:
-    """Write the stored rows, reduced per key, as the base of the daily-table log, and their marks."""
-    base = merge.reduce_stored(stored_rows).select(F.lit(False).alias("is_feed"), F.lit(None).cast("long").alias("seq"), *KEY, *spec.METRICS)
-    RowLog(spark, paths.table("daily"), LOG_SCHEMA).append(base, "base")
-    marks = stored_rows.groupBy("table_name").agg(F.max("date").alias("high_watermark"))
-    RowLog(spark, paths.table("marks"), MARKS_SCHEMA).append(marks, "base")
+def read_valid_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The lines passed on, as they were sent."""
+    return spark.read.parquet(paths.table("lines")).where(F.col("usable").cast("boolean")).select(spec.FEED_SCHEMA.fieldNames())
 
 
-def stream_upsert(
-    spark: SparkSession,
-    feed_stream: DataFrame,
-    paths: StreamPaths,
-    fmap: FeatureMap | None = None,
-    rules: ScoreRules = ScoreRules(),
-    available_now: bool = True,
-    compact_every: int = COMPACT_EVERY,
-):
-    """Upsert valid lines into the daily tables; quarantine the rest; advance marks; optionally rescore.
+# -- scores after every day of arrivals ---------------------------------------------
 
-    Per micro-batch: bad lines are appended to the quarantine log, the
-    batch's per-key winners to the daily-table log, then per-table marks
-    (after the data).  With a feature map, the whole population is rescored
-    from the merged tables and a new score snapshot is written for the batch.
-    """
-    daily = RowLog(spark, paths.table("daily"), LOG_SCHEMA)
-    q_schema = T.StructType(
-        [
-            T.StructField("seq", T.LongType()),
-            T.StructField("table_name", T.StringType()),
-            T.StructField("raw_team", T.StringType()),
-            T.StructField("raw_date", T.StringType()),
-            T.StructField("reason", T.StringType()),
-        ]
-    )
-    quarantine_log = RowLog(spark, paths.table("quarantine"), q_schema)
-
-    marks_log = RowLog(spark, paths.table("marks"), MARKS_SCHEMA)
-
-    def per_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        quarantine_log.append(conform.quarantine(batch), epoch)
-        winners = batch_winners(conform.valid_lines(conform.feed_keys(batch))).persist()
-        daily.append(winners, epoch)
-        batch.unpersist()
-        # marks only grow, so the batch's own maxima are appended after its data
-        marks_log.append(winners.groupBy("table_name").agg(F.max("date").alias("high_watermark")), epoch)
-        winners.unpersist()
-        if compact_every and epoch % compact_every == compact_every - 1:
-            daily.compact(log_view(daily.read()), epoch)
-        if fmap is not None:
-            view = log_view(daily.read())
-            scores = Scored(view.select(*KEY, *spec.METRICS), fmap, rules, None).scores
-            scores.write.mode("errorifexists").parquet(f"{paths.table('scores')}/e{epoch:012d}-{run_id()}")
-
-    return _run(feed_stream.writeStream.foreachBatch(per_batch), paths.checkpoint, available_now)
-
-
-def read_daily(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return log_view(RowLog(spark, paths.table("daily"), LOG_SCHEMA).read()).select(*KEY, *spec.METRICS)
 
+def split_by_arrival(spark: SparkSession, feed: DataFrame, path: str) -> list[str]:
+    """Write the feed into one folder per arrival date; returns the folders in order of the dates.
 
-def read_stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.parquet(f"{paths.table('quarantine')}/*").dropDuplicates(["seq"])
-
+    Each comes as a pattern that matches it alone, as a stream may go on from one such
+    pattern to the next.
+    """
+    lines = feed.drop("note").withColumn("arrival_date", F.to_date("fetched_at"))
+    lines.hint("rebalance", "arrival_date").write.mode("errorifexists").partitionBy("arrival_date").parquet(path)
+    days = spark.read.parquet(path).select("arrival_date").distinct().orderBy("arrival_date").collect()
+    return [f"{path}/arrival_date={str(d[0])[:-1]}[{str(d[0])[-1]}]" for d in days]
 
-def read_stream_marks(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """High-water mark per table of the upserted daily tables (a max over appended maxima)."""
-    marks = RowLog(spark, paths.table("marks"), MARKS_SCHEMA).read()
-    return marks.groupBy("table_name").agg(F.max("high_watermark").alias("high_watermark"))
 
+def stream_history(spark: SparkSession, folders: list[str], stored_rows: DataFrame, paths: StreamPaths) -> None:
+    """Read one folder after the other as a micro-batch, and keep what scores are made of after each.
 
-def read_scores(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    from pennant.sources.export import latest_complete
+    Scores need only every team's latest row of each table.  Taking the latest is a
+    maximum over (game date, feed before stored, seq), so a micro-batch folds its lines
+    into those rows, whatever their dates, and writes them as its snapshot.  Call it
+    again with the same folders to resume after a stop.
+    """
+    latest = Snapshots(spark, paths.table("latest"))
+    if not latest.versions():
+        latest.write(merge.latest_ranked(stored_rows.withColumn("seq", F.lit(None).cast("long"))).withColumn("arrival_date", F.lit(None).cast("date")), START)
+    # built once, not for every micro-batch
+    (stripped, keys), (parsed, typed), rank = conform.key_columns(), conform.metric_columns(), merge.latest_rank()
+    head = [F.col(c) for c in ("table_name", "team", "date", "seq")]
+    text = F.max(F.struct("date", "seq", *spec.METRICS)).alias("row")
+    valid = F.col("team").isNotNull() & F.col("date").isNotNull()
+    newest = F.max("row").alias("row")
 
-    newest = latest_complete(spark, paths.table("scores"))
-    return spark.read.parquet(newest).select("category", "team", "area", "area_pos", "score")
+    def per_batch(batch: DataFrame, epoch: int) -> None:
+        day = batch.select(F.to_date("fetched_at")).first()[0]
+        last = batch.select(stripped).select(keys).where(valid).groupBy("table_name", "team").agg(text).select("table_name", "team", "row.*")
+        new = last.select(head + parsed).select(head + typed).select("table_name", "team", rank)
+        both = latest.before(epoch).drop("arrival_date").unionByName(new)
+        latest.write(both.groupBy("table_name", "team").agg(newest).withColumn("arrival_date", F.lit(day)), epoch)
+
+    for folder in folders:
+        finish(_run(read_feed_stream(spark, folder).writeStream.foreachBatch(per_batch), paths.checkpoint))
+
+
+def read_score_history(spark: SparkSession, paths: StreamPaths, fmap: FeatureMap, rules: ScoreRules = ScoreRules()) -> DataFrame:
+    """The score table after every micro-batch so far, each over its own whole population, in one pass."""
+    versions = Snapshots(spark, paths.table("latest")).versions()
+    rows = merge.ranked_rows(spark.read.parquet(*[path for epoch, path in versions.items() if epoch != START]), "arrival_date")
+    scores = Scored(rows, fmap, rules, None, keys=("arrival_date", "team")).scores
+    return scores.select("arrival_date", "category", "team", "area", "area_pos", "score")

@@ -15,6 +15,7 @@ from pennant.plans import refresh_jobs, scorecard_jobs
 from pennant.plans.league import League
 from pennant.sources.bootstrap import load_with_fallback
 from pennant.sources.store import DailyStore
+from pennant.spec import RefreshRules
 
 
 @pytest.fixture(scope="module")
@@ -74,18 +75,80 @@ def test_catch_up_of_one_day_equals_one_refresh(spark, odd):
     assert oracle.diff([tuple(r) for r in one.collect()], [tuple(r) for r in ref.collect()]) == ""
 
 
-def test_catch_up_never_loses_rows_and_ends_at_the_last_day(spark, odd):
-    lg = League(spark, odd)
-    store = DailyStore.create(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    incremental.seed_store(store, lg.stored, lg.watermarks)
-    before = store.read_rows().count()
-    for day in (dt.date(2025, 10, 3), dt.date(2025, 10, 4), dt.date(2025, 10, 5)):
-        incremental.refresh(store, lg.feed, store.read_state(), day)
-    after = store.read_rows()
-    assert after.count() >= before
-    assert after.groupBy("table_name", "team", "date").count().where("count > 1").count() == 0
-    marks = {r["table_name"]: r["high_watermark"] for r in store.read_state().collect()}
-    assert all(m is not None and m <= dt.date(2025, 10, 5) for m in marks.values())
+def _store(spark, league):
+    store = DailyStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store"))
+    return store.start(league, League(spark, league).watermarks)
+
+
+def test_a_store_lasts_from_run_to_run(spark, odd):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    for day in (dt.date(2025, 10, 3), dt.date(2025, 10, 5)):
+        last = refresh_jobs.refresh_store(spark, odd, path, day)
+    assert last.due and len(DailyStore(spark, path).record.runs) > 0
+    want = refresh_jobs.catch_up_refresh(spark, odd, dt.date(2025, 10, 3), dt.date(2025, 10, 5))
+    assert oracle.diff([tuple(r) for r in last.merged.drop("seq").collect()], [tuple(r) for r in want.collect()]) == ""
+    assert {r["high_watermark"] for r in last.state.collect()} == {dt.date(2025, 10, 5)}
+    # a third run on the same day has nothing to do and changes nothing
+    record = DailyStore(spark, path).record
+    assert not refresh_jobs.refresh_store(spark, odd, path, dt.date(2025, 10, 5)).due
+    assert DailyStore(spark, path).record == record
+
+
+def test_rows_stay_as_they_are_when_nothing_is_due(spark, odd):
+    result = refresh_jobs.refresh_result(spark, odd, dt.date(2025, 7, 1), RefreshRules(days_back=-1))
+    stored = League(spark, odd).stored_rows
+    assert not result.due and result.merged.count() == stored.count() > stored.distinct().count()
+
+
+def test_a_stop_before_the_record_loses_nothing(spark, odd):
+    store = _store(spark, odd)
+    before = [tuple(r) for r in store.rows().collect()]
+
+    class Stopped(Exception):
+        pass
+
+    def stop(latest):
+        raise Stopped
+
+    rows = spark.createDataFrame([("hit", "Made-up Team", dt.date(2025, 8, 1), None, 1, 2, 3)], "table_name string, team string, date date, seq long, H long, HR long, AB long")
+    rows = rows.select("table_name", "team", "date", "seq", *[F.col(m) if m in rows.columns else F.lit(None).cast(t).alias(m) for m, t in spec.METRIC_TYPES.items()])
+    with pytest.raises(Stopped):
+        store.commit(rows, marks=stop)  # the rows are written, their record is not
+    again = DailyStore(spark, store.path)
+    assert oracle.diff([tuple(r) for r in again.rows().collect()], before) == ""
+    again.commit(rows)
+    assert [tuple(r)[:2] for r in DailyStore(spark, store.path).rows([dt.date(2025, 8, 1)]).collect()] == [("hit", "Made-up Team")]
+
+
+def test_unusable_lines_are_set_aside_once(spark, odd):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")
+    for day in (dt.date(2025, 10, 3), dt.date(2025, 10, 4)):
+        refresh_jobs.refresh_store(spark, odd, path, day)
+    store = DailyStore(spark, path)
+    sizes = [spark.read.schema(conform.QUARANTINE_SCHEMA).parquet(f"{path}/quarantine/{run}").count() for run in store.record.quarantine]
+    assert sizes == [conform.quarantine(League(spark, odd).feed).count(), 0]
+
+
+def test_typed_source_is_asked_once_and_keeps_to_declared_columns(spark, odd):
+    asked, day = [], dt.date(2025, 10, 4)
+
+    def tables_between(start, end):
+        asked.append((start, end))
+        return {
+            "run": spark.createDataFrame([(" New Team ", day, 4), ("New Team", day, 3)], "team string, date date, SB long"),
+            "hit": spark.createDataFrame([("New Team", day, 1, 2, 3, "x")], "team string, date date, AB long, HR long, H long, extra string"),
+            "unheard_of": spark.createDataFrame([(1,)], "x int"),
+        }
+
+    before = refresh_jobs.refresh_result(spark, odd, dt.date(2025, 7, 1), RefreshRules(days_back=-1)).merged
+    got = refresh_jobs.refresh_from_source(spark, odd, tables_between)
+    assert asked == [(dt.date(2025, 10, 2), dt.date(2025, 10, 5))]
+    new = {r["table_name"]: (r["SB"], r["CS"], r["H"], r["HR"], r["AB"]) for r in got.where("team = 'New Team'").collect()}
+    assert new == {"run": (4, None, None, None, None), "hit": (None, None, 3, 2, 1)}
+    assert got.count() == before.dropDuplicates(["table_name", "team", "date"]).count() + 2
+    refresh_jobs.refresh_from_source(spark, odd, tables_between, rules=RefreshRules(days_back=-1))
+    assert len(asked) == 1  # nothing due, nothing asked
+    assert refresh_jobs.refresh_from_source(spark, odd, lambda a, b: {}).count() == got.count() - 2
 
 
 def test_bootstrap_falls_back_from_primary_to_seed_to_empty(spark, odd):
@@ -148,18 +211,13 @@ def test_readers_find_a_csv_export_once_it_is_complete(spark, odd):
 
 
 def test_refresh_reports_lines_and_leaves_other_dates_alone(spark, odd):
-    lg = League(spark, odd)
-    store = DailyStore.create(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    incremental.seed_store(store, lg.stored, lg.watermarks)
-    files = lambda: {d: sorted(os.listdir(os.path.join(store.rows_path, d))) for d in os.listdir(store.rows_path) if d.startswith("date=")}
-    before, day = files(), dt.date(2025, 8, 20)
-    result = incremental.refresh(store, lg.feed, spark.createDataFrame([], spec.WATERMARKS_SCHEMA), day)
+    lg, day = League(spark, odd), dt.date(2025, 8, 20)
+    store = DailyStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "store")).start(odd)
+    result = incremental.refresh(store, incremental.FeedSource(lg.feed), day)
     lines = conform.valid_lines(conform.conform_feed(lg.feed)).where(F.col("date").between("2025-08-17", "2025-08-20"))
     want = {r["table_name"]: r["count"] for r in lines.groupBy("table_name").count().collect()}
     assert {r["table_name"]: r["lines_fetched"] for r in result.status.collect() if r["lines_fetched"]} == want != {}
-    touched = {f"date={r['date']}" for r in lines.select("date").distinct().collect()}
-    after = files()
-    assert {d for d in after if after[d] != before.get(d)} == touched
+    assert {d for d, _ in store.record.runs} == {r["date"] for r in lines.select("date").distinct().collect()}
 
 
 def test_positions_do_not_depend_on_reused_exchanges(spark, odd):

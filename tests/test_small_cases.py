@@ -188,19 +188,3 @@ def test_streams_read_a_feed_of_several_files(spark, data_root, tmp_path):
     feed.repartition(3).write.parquet(str(tmp_path / "stat_feed.parquet"))
     rows = lambda folder: sorted(map(str, stream_jobs.stream_dedupe_latest(spark, folder).collect()))
     assert rows(str(tmp_path)) == rows(f"{data_root}/sf0.001") != []
-
-
-def test_refresh_sets_aside_lines_with_unreadable_dates(spark, data_root):
-    import datetime as dt
-
-    from pennant.operators import conform, incremental
-    from pennant.plans.league import League
-    from pennant.session import new_run_dir
-    from pennant.sources.store import DailyStore
-
-    lg, seen = League(spark, f"{data_root}/sf0.001"), []
-    feed = spark.read.parquet(f"{data_root}/sf0.001/stat_feed.parquet")
-    store = DailyStore(spark, new_run_dir(spark, "refresh-quarantine"))
-    incremental.seed_store(store, lg.stored, lg.watermarks)
-    incremental.refresh(store, feed, lg.watermarks, dt.date(2025, 9, 1), quarantine_sink=lambda q: seen.append(q.count()))
-    assert seen == [conform.quarantine(feed).count()] and seen[0] > 3

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import oracle
 from pennant.operators import conform, merge
 from pennant.plans.league import League
+from pennant.sources.store import DailyStore
 from pennant.streaming import feed_stream as fs
 
 
@@ -56,44 +57,84 @@ def _finish(q):
     assert q.exception() is None
 
 
+def _started(spark, league_dir):
+    paths = fs.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    DailyStore(spark, paths.table("daily")).start(league_dir)
+    return paths
+
+
 def test_stream_upsert_with_restart_equals_backfill(spark, league_dir, feed_parts):
     src, parts = feed_parts
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    paths = fs.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    paths = _started(spark, league_dir)
     lg = League(spark, league_dir)
-    fs.seed_log(spark, lg.stored_rows, paths)
     _stage(parts, folder, 2)
-    _finish(fs.stream_upsert(spark, _stream(spark, folder), paths, compact_every=2))
+    _finish(fs.stream_upsert(spark, _stream(spark, folder), paths))
     _stage(parts, folder, 5)
-    _finish(fs.stream_upsert(spark, _stream(spark, folder), paths, compact_every=2))
+    _finish(fs.stream_upsert(spark, _stream(spark, folder), paths))
     merged = merge.merge_rows(lg.stored_rows, lg.valid_feed)
-    got = [tuple(r) for r in fs.read_daily(spark, paths).collect()]
+    got = [tuple(r) for r in fs.read_daily(spark, paths).drop("seq").collect()]
     assert oracle.diff(got, [tuple(r) for r in merged.collect()]) == ""
-    assert any(n.startswith("c") for n in os.listdir(paths.table("daily")))  # a snapshot was written
     marks = [tuple(r) for r in fs.read_stream_marks(spark, paths).collect()]
     want_marks = [tuple(r) for r in merged.groupBy("table_name").agg(F.max("date")).collect()]
     assert oracle.diff(marks, want_marks) == ""
+    bad = [tuple(r) for r in fs.read_stream_quarantine(spark, paths).collect()]
+    assert oracle.diff(bad, [tuple(r) for r in conform.quarantine(lg.feed).collect()]) == ""
+
+
+def test_a_recorded_micro_batch_is_not_merged_again(spark, league_dir, feed_parts):
+    src, parts = feed_parts
+    folder, paths = tempfile.mkdtemp(prefix="run-", dir="/tmp"), _started(spark, league_dir)
+    _stage(parts, folder, 1)
+    _finish(fs.stream_upsert(spark, _stream(spark, folder), paths))
+    before = DailyStore(spark, paths.table("daily")).record
+
+    class Replayed(fs.StreamPaths):
+        # a new checkpoint counts its micro-batches from 0 again, as a replay after a crash does
+        checkpoint = f"{paths.root}/checkpoint-2"
+
+    _finish(fs.stream_upsert(spark, _stream(spark, folder), Replayed(paths.root)))
+    assert DailyStore(spark, paths.table("daily")).record == before
 
 
 def test_stream_latest_and_marks_with_restart(spark, league_dir, feed_parts):
     src, parts = feed_parts
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    latest = fs.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    marks = fs.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
-    quarantine = fs.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    latest, marks, quarantine = (fs.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp")) for _ in range(3))
     for upto in (1, 3, 5):
         _stage(parts, folder, upto)
-        _finish(fs.stream_latest(spark, _stream(spark, folder), latest, compact_every=2))
+        _finish(fs.stream_upsert(spark, _stream(spark, folder), latest, quarantine=False))
         _finish(fs.stream_marks(spark, _stream(spark, folder), marks))
         _finish(fs.stream_quarantine(spark, _stream(spark, folder), quarantine))
     con = oracle.duck(league_dir)
     for name, got in [
-        ("stream_dedupe_latest", fs.read_latest(spark, latest)),
+        ("stream_dedupe_latest", fs.read_daily(spark, latest)),
         ("stream_watermarks", fs.read_marks(spark, marks)),
         ("stream_quarantine", fs.read_quarantine(spark, quarantine)),
     ]:
         want = con.execute(oracle.sql_text(name)).fetchall()
         assert oracle.diff([tuple(r) for r in got.collect()], want) == "", name
+    # valid lines are passed on as they came, copies included
+    passed = fs.read_valid_lines(spark, quarantine)
+    sent = spark.read.schema(passed.schema).parquet(folder + "/*").where(conform.unusable_reason().isNull())
+    assert passed.exceptAll(sent).isEmpty() and sent.exceptAll(passed).isEmpty()
+
+
+def test_score_history_equals_batch_replays_also_after_a_stop(spark, league_dir):
+    lg = League(spark, league_dir)
+    days = [d[0] for d in lg.feed.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()][:4]
+    feed = lg.feed.where(F.to_date("fetched_at") <= days[-1])
+    paths = fs.StreamPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    folders = fs.split_by_arrival(spark, feed, paths.table("arrivals"))
+    assert len(folders) == 4
+    fs.stream_history(spark, folders[:2], lg.stored_rows, paths)
+    fs.stream_history(spark, folders, lg.stored_rows, paths)
+    got = fs.read_score_history(spark, paths, lg.fmap, lg.rules).collect()
+    assert {r["arrival_date"] for r in got} == set(days)
+    for day in (days[0], days[3]):
+        arrived = conform.valid_lines(conform.conform_feed(lg.feed.where(F.to_date("fetched_at") <= day)))
+        want = lg.scored_from(merge.merge_rows(lg.stored_rows, arrived)).scores
+        assert oracle.diff([tuple(r)[1:] for r in got if r["arrival_date"] == day], [tuple(r) for r in want.collect()]) == ""
 
 
 def test_replaying_lines_changes_nothing(spark, league_dir):
