@@ -65,13 +65,13 @@ def benchmark_choice(scores: DataFrame, leaders: DataFrame) -> DataFrame:
     )
 
 
-def entity_vs_benchmark(scores: DataFrame, leaders: DataFrame, leaders_vs: str = "overall") -> DataFrame:
+def entity_vs_benchmark(scores: DataFrame, leaders: DataFrame, leaders_vs: str = "overall", keep: tuple[str, ...] = ()) -> DataFrame:
     """Every entity's area scores beside its benchmark's.
 
     Leaders are labelled 'overall_mean' and, by default, get the mean over
     all entities; ``leaders_vs="top_k"`` gives them the leaders' own mean
     instead (the label stays), for dashboards that compare leaders among
-    themselves.
+    themselves.  ``keep`` names further columns of ``scores`` to pass on.
     """
     lk = leaders.select("category", "team", F.lit(True).alias("is_leader"))
     bench = (
@@ -91,6 +91,7 @@ def entity_vs_benchmark(scores: DataFrame, leaders: DataFrame, leaders_vs: str =
             F.when(F.col("is_leader"), F.col("overall_mean" if leaders_vs == "overall" else "top_k_mean"))
             .otherwise(F.col("top_k_mean"))
             .alias("benchmark_score"),
+            *keep,
         )
     )
 

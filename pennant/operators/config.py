@@ -41,10 +41,19 @@ class AreaEntry:
 
 
 class FeatureMap:
-    """Ordered areas per category, each with its listed metrics."""
+    """Ordered areas per category, each with its listed metrics.
 
-    def __init__(self, rows: list[tuple], category_tables: dict[str, list[str]] | None = None):
+    ``table_metrics`` names the metric columns of each source table and
+    ``category_tables`` the tables each category is scored from; both default to the
+    league's daily tables.
+    """
+
+    def __init__(
+        self, rows: list[tuple], category_tables: dict[str, list[str]] | None = None, table_metrics: dict[str, list[str]] | None = None
+    ):
         self.category_tables = category_tables or spec.CATEGORY_TABLES
+        self.table_metrics = table_metrics or spec.TABLE_METRICS
+        self.metric_table = {m: t for t, ms in self.table_metrics.items() for m in ms}
         seen: dict[tuple, tuple] = {}
         for r in rows:
             cat, area, area_pos, metric, metric_pos, inverse = r
@@ -83,7 +92,7 @@ class FeatureMap:
 
     def is_column(self, category: str, metric: str) -> bool:
         """Whether a listed metric is a column of one of the category's source tables."""
-        return spec.METRIC_TABLE.get(metric) in self.category_tables.get(category, [])
+        return self.metric_table.get(metric) in self.category_tables.get(category, [])
 
     def listed_metrics(self, category: str) -> list[str]:
         out: list[str] = []

@@ -101,6 +101,45 @@ def area_facts(carded: DataFrame, card: Card, keys: tuple[str, ...] = ("team",))
     return carded.select("category", *keys, F.inline(card.per_category(lambda c: _area_items(card, c, False))))
 
 
+def area_diagnoses(carded: DataFrame, card: Card, keys: tuple[str, ...] = ("team",)) -> DataFrame:
+    """Per entity and area: its score and, where that is weak, the area's metrics in the lower half, in order."""
+    rules = card.rules
+
+    def build(cat):
+        items = []
+        for a in card.fmap.areas(cat):
+            score = card.area_score(cat, a)
+            weak = [
+                F.when((score < rules.weak_below) & card.present(cat, m.metric) & card.zone(cat, m.metric).isin(*rules.weak_zones), F.lit(m.metric))
+                for m in a.metrics
+            ]
+            items.append(F.struct(F.lit(a.area).alias("area"), F.lit(a.area_pos).alias("area_pos"), score.alias("score"), F.array_compact(F.array(*weak)).alias("weak_metrics")))
+        return F.array(*items)
+
+    return carded.select("category", *keys, F.inline(card.per_category(build)))
+
+
+def finding_changes(carded: DataFrame, card: Card) -> DataFrame:
+    """Weak metrics found in only one of two populations, whose rows carry ``after`` false or true.
+
+    status is 'new' for a finding of the population after, 'resolved' for one of that
+    before.  Values and scores of both are given wherever the team is in the category.
+    """
+    rules = card.rules
+    items = carded.select("after", "category", "team", F.inline(card.per_category(lambda c: _area_items(card, c, True))))
+    found = (F.col("score") < rules.weak_below) & F.col("present") & F.col("zone").isin(*rules.weak_zones)
+    at = lambda after, c: F.max(F.when(F.col("after") == after, c))
+    both = items.groupBy("category", "team", "area", "metric_pos", "metric").agg(
+        F.coalesce(at(False, found), F.lit(False)).alias("found_before"), F.coalesce(at(True, found), F.lit(False)).alias("found_after"),
+        at(False, F.col("value")).alias("value_before"), at(True, F.col("value")).alias("value_after"),
+        at(False, F.col("score")).alias("score_before"), at(True, F.col("score")).alias("score_after"),
+    )
+    return both.where("found_before <> found_after").select(
+        "category", "team", "area", "metric_pos", "metric", F.when(F.col("found_after"), "new").otherwise("resolved").alias("status"),
+        "value_before", "value_after", "score_before", "score_after",
+    )
+
+
 def weak_areas(scores: DataFrame, rules: ScoreRules = ScoreRules()) -> DataFrame:
     return scores.where(F.col("score") < rules.weak_below).select(
         "category", "team", "area", "area_pos", "score", (F.col("score") < rules.risk_below).alias("at_risk")

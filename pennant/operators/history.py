@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pennant import spec
@@ -87,3 +87,27 @@ def recent_form(merged: DataFrame, as_of: dt.date, days: int = 7) -> DataFrame:
     outs = lambda c: F.floor(c) * 3 + F.round((F.col(c) - F.floor(c)) * 10)
     change = F.when(F.col("metric") == "IP", (outs("value_to") - outs("value_from")) / 3).otherwise(F.col("value_to") - F.col("value_from"))
     return a.join(b, on=["table_name", "team", "metric"]).select("table_name", "team", "metric", "value_from", "value_to", change.alias("change"))
+
+
+def outs(innings: str) -> Column:
+    """Innings pitched as outs: 12.1 innings are 37 outs; null for other decimals than .0, .1 and .2."""
+    x = F.col(innings)
+    tenths = F.round(x * 10)
+    return F.when((x >= 0) & (x == tenths / 10) & (tenths % 10 <= 2), (F.floor(x) * 3 + tenths % 10).cast("long"))
+
+
+def daily_production(merged: DataFrame) -> DataFrame:
+    """What each team produced per game date: its totals less those before.
+
+    A total is compared with the latest earlier one there is, or with 0.  Innings become
+    ``outs``; rates are no totals and are left out.  ``fell`` marks rows where a total
+    went down, which undoes an earlier error; the differences stay, so that a team's
+    values always add up to its last total.
+    """
+    totals = [m for m in spec.METRICS if m not in RATES]
+    rows = merged.where(F.col("date").isNotNull()).withColumn("IP", outs("IP"))
+    before = Window.partitionBy("table_name", "team").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    made = [(F.col(m) - F.coalesce(F.last(m, ignorenulls=True).over(before), F.lit(0))).cast("long").alias("outs" if m == "IP" else m) for m in totals]
+    out = rows.select("table_name", "team", "date", *made)
+    fell = F.exists(F.array(*[F.col("outs" if m == "IP" else m) for m in totals]), lambda x: F.coalesce(x < 0, F.lit(False)))
+    return out.withColumn("fell", fell)

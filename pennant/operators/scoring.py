@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pennant import spec
 from pennant.functions.grading import quartile_zone, score_band
 from pennant.operators.config import FeatureMap
+from pennant.operators.quantiles import select_quantiles
+from pennant.sources.outputs import publish
 from pennant.spec import ScoreRules
 
 QUANTILE_ACCURACY = 10_000
@@ -41,13 +43,14 @@ def population_stats(
     """Per population (keys + category): table presence, bounds and optional quartiles.
 
     ``quartiles`` is None, ``"exact"`` (linear interpolation, memory bounded
-    by a metric's distinct values) or ``"approx"`` (bounded-memory sketch with
-    a rank error below ``rules.approx_rank_error``).
+    by a metric's distinct values), ``"selected"`` (the same values found in
+    several passes, for any number of them) or ``"approx"`` (bounded-memory
+    sketch with a rank error below ``rules.approx_rank_error``).
     """
-    aggs = [F.max(f"has_{t}").alias(f"rows__{t}") for t in spec.TABLES]
+    aggs = [F.max(f"has_{t}").alias(f"rows__{t}") for t in fmap.table_metrics]
     qs = F.array(*[F.lit(q) for q in rules.quantiles])
     accuracy = max(QUANTILE_ACCURACY, int(10 / rules.approx_rank_error))
-    metrics = sorted({m for c in fmap.categories for m in fmap.column_metrics(c)}, key=spec.METRICS.index)
+    metrics = sorted({m for c in fmap.categories for m in fmap.column_metrics(c)}, key=list(fmap.metric_table).index)
     for m in metrics:
         x = _v(m)
         aggs += [F.min(x).alias(f"min__{m}"), F.max(x).alias(f"max__{m}"), F.count(x).alias(f"n__{m}")]
@@ -55,7 +58,17 @@ def population_stats(
             aggs.append(F.percentile(x, qs).alias(f"q__{m}"))
         elif quartiles == "approx":
             aggs.append(F.percentile_approx(x, qs, accuracy).alias(f"q__{m}"))
-    return rows.groupBy(*keys, "category").agg(*aggs)
+    stats = rows.groupBy(*keys, "category").agg(*aggs)
+    if quartiles == "selected":
+        stats = stats.join(F.broadcast(_selected_quartiles(rows, metrics, [*keys, "category"], rules)), [*keys, "category"], "left")
+    return stats
+
+
+def _selected_quartiles(rows: DataFrame, metrics: list[str], keys: list[str], rules: ScoreRules) -> DataFrame:
+    values = F.array(*[F.struct(F.lit(m).alias("metric"), _v(m).alias("value")) for m in metrics])
+    long = publish(rows.sparkSession, rows.select(*keys, F.inline(values)).where("value IS NOT NULL"), "metric-values")
+    found = select_quantiles(long, [*keys, "metric"], "value", rules.quantiles)
+    return found.groupBy(*keys).agg(*[F.max(F.when(F.col("metric") == m, F.col("quantiles"))).alias(f"q__{m}") for m in metrics])
 
 
 def with_stats(rows: DataFrame, stats: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
@@ -79,7 +92,7 @@ class Card:
     def present(self, category: str, metric: str) -> Column:
         if not self.fmap.is_column(category, metric):
             return F.lit(False)
-        return F.coalesce(F.col(f"rows__{spec.METRIC_TABLE[metric]}"), F.lit(False))
+        return F.coalesce(F.col(f"rows__{self.fmap.metric_table[metric]}"), F.lit(False))
 
     def flat(self, metric: str) -> Column:
         return (F.col(f"n__{metric}") == 0) | (F.col(f"min__{metric}") == F.col(f"max__{metric}"))

@@ -104,3 +104,9 @@ def stored_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.team_options(League(spark, data_dir).stored)
+
+
+def reconcile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team and game date on which the stored tables disagree with the feed's latest word."""
+    lg = League(spark, data_dir)
+    return audit.disagreements(merge.reduce_stored(lg.stored_rows.where("date IS NOT NULL")), lg.feed_winners)

@@ -69,3 +69,8 @@ def recent_form(spark: SparkSession, data_dir: str, as_of: dt.date = HISTORY_TO,
     """Each team's production over the last ``days`` days: change of its season-to-date totals."""
     lg = League(spark, data_dir)
     return history.recent_form(backfill_merged(lg), as_of, days)
+
+
+def daily_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each team produced per game date, from the season-to-date totals of the merged tables."""
+    return history.daily_production(backfill_merged(League(spark, data_dir)))

@@ -19,6 +19,10 @@ from pennant.sources import tables
 from pennant.spec import ScoreRules
 
 
+#: Bytes of stored rows up to which a task may hold all distinct values of a metric.
+QUARTILES_IN_TASK = 16 << 30
+
+
 class League:
     def __init__(self, spark: SparkSession, data_dir: str, rules: ScoreRules = ScoreRules()):
         self.spark = spark
@@ -90,9 +94,15 @@ class League:
     def scored(self) -> "Scored":
         return Scored(self.stored_rows, self.fmap, self.rules, None)
 
+    @cached_property
+    def quartiles(self) -> str:
+        """How to find exact quartiles: within single tasks as long as the stored tables are small."""
+        size = self.stored_rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return "exact" if int(size.toString()) <= QUARTILES_IN_TASK else "selected"
+
     @cached_property
     def scored_q(self) -> "Scored":
-        return Scored(self.stored_rows, self.fmap, self.rules, "exact")
+        return Scored(self.stored_rows, self.fmap, self.rules, self.quartiles)
 
     @cached_property
     def scored_m(self) -> "Scored":
@@ -101,7 +111,7 @@ class League:
 
     @cached_property
     def scored_qm(self) -> "Scored":
-        return Scored(self.stored_rows, self.fmap, self.rules, "exact", materialize=True)
+        return Scored(self.stored_rows, self.fmap, self.rules, self.quartiles, materialize=True)
 
 
 class Scored:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pennant import spec
-from pennant.operators import conform, incremental, merge
+from pennant.operators import conform, diagnose, incremental, merge
 from pennant.plans.league import League, Scored
 from pennant.session import new_run_dir
 from pennant.sources import tables
@@ -129,6 +129,15 @@ def refresh_and_publish_scores(spark: SparkSession, data_dir: str, as_of: dt.dat
     return publish_snapshot(spark, snap, "score-snapshots", as_of)
 
 
+def report_changes(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The weak-metric findings that a refresh brings into or takes out of the teams' reports."""
+    lg = League(spark, data_dir)
+    side = lambda rows, after: rows.select(F.lit(after).alias("after"), *ROW_COLUMNS)
+    rows = side(lg.stored_rows, False).unionByName(side(refresh_result(spark, data_dir, as_of).merged, True))
+    scored = Scored(rows, lg.fmap, lg.rules, "exact", keys=("after", "team"))
+    return diagnose.finding_changes(scored.carded, scored.card)
+
+
 def export_tables_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored table as headed UTF-8 CSV in its own folder of a new export; read back.
 
