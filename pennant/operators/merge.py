@@ -152,14 +152,19 @@ def merge_pitching(current: DataFrame) -> DataFrame:
 
 
 def category_rows(
-    current: DataFrame, keys: tuple[str, ...] = ("team",), category_tables: dict[str, list[str]] | None = None
+    current: DataFrame,
+    keys: tuple[str, ...] = ("team",),
+    category_tables: dict[str, list[str]] | None = None,
+    population: str | None = None,
 ) -> DataFrame:
     """The raw metric row each entity is scored on, one per category it appears in.
 
     Columns: keys..., category, all 14 metrics (other tables' metrics NULL),
     and ``has_<table>`` flags telling which source tables hold the entity.
+    With ``population``, the entities of that category have a row in every
+    category, and ``in_category`` tells whether they appear in it.
     """
-    entries = []
+    entries, members = [], {}
     for cat, tables in (category_tables or spec.CATEGORY_TABLES).items():
         fields = [F.lit(cat).alias("category")]
         for m in spec.METRICS:
@@ -170,10 +175,13 @@ def category_rows(
         present = F.lit(False)
         for t in tables:
             present = present | F.col(t).isNotNull()
-        entries.append(F.when(present, F.struct(*fields)))
+        members[cat] = present
+        entries.append(F.struct(*fields, present.alias("in_category")) if population else F.when(present, F.struct(*fields)))
+    if population:
+        current = current.where(members[population])
     return (
         current.select(*keys, F.explode(F.array(*entries)).alias("r"))
         .where(F.col("r").isNotNull())
         .select(*keys, "r.*")
-        .select("category", *keys, *spec.METRICS, *[f"has_{t}" for t in spec.TABLES])
+        .select("category", *keys, *spec.METRICS, *[f"has_{t}" for t in spec.TABLES], *(["in_category"] if population else []))
     )

@@ -10,6 +10,7 @@ task.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,8 +103,13 @@ def stored_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stored_profile(League(spark, data_dir).stored)
 
 
+#: Session setting with the teams to offer while no stored table has any: a JSON array of names.
+DEFAULT_TEAMS = "spark.pennant.defaultTeams"
+
+
 def team_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit.team_options(League(spark, data_dir).stored)
+    """The teams a user can pick, from the stored tables or else from the session's settings."""
+    return audit.team_options(League(spark, data_dir).stored, default=json.loads(spark.conf.get(DEFAULT_TEAMS, "[]")))
 
 
 def reconcile_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:

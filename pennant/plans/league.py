@@ -98,7 +98,7 @@ class League:
     def quartiles(self) -> str:
         """How to find exact quartiles: within single tasks as long as the stored tables are small."""
         size = self.stored_rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        return "exact" if int(size.toString()) <= QUARTILES_IN_TASK else "selected"
+        return "exact" if int(size) <= QUARTILES_IN_TASK else "selected"
 
     @cached_property
     def scored_q(self) -> "Scored":
@@ -118,7 +118,7 @@ class Scored:
     """Scoring of one set of daily rows (table_name, team, date, metrics)."""
 
     def __init__(self, rows: DataFrame, fmap: FeatureMap, rules: ScoreRules, quartiles: str | None,
-                 keys: tuple[str, ...] = ("team",), materialize: bool = False):
+                 keys: tuple[str, ...] = ("team",), materialize: bool = False, current: DataFrame | None = None):
         self.rows = rows
         self.materialize = materialize
         self.fmap = fmap
@@ -126,6 +126,8 @@ class Scored:
         self.quartiles = quartiles
         self.keys = keys
         self.pop = tuple(k for k in keys if k != "team")
+        if current is not None:
+            self.current = current
 
     @cached_property
     def current(self) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pennant import spec
 from pennant.functions.text import strip_outer_space
 from pennant.operators import compare, diagnose, merge, report, scoring
-from pennant.plans.league import League
+from pennant.plans.league import League, Scored
+from pennant.session import shared_root
 from pennant.sources.outputs import publish
 
 DEFAULT_REPORT_TEAM = "Seaside Meteors"
@@ -190,18 +191,16 @@ def finding_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _report(lg: League, team: str | None = None) -> DataFrame:
-    """Every team's report, or one's; each scored row carries everyone's statistics, so others can go first."""
-    s = lg.scored_qm
-    carded = s.carded if team is None else s.carded.where(F.col("team") == strip_outer_space(F.lit(team)))
-    scores = scoring.area_scores(carded, s.card, s.keys)
-    return report.team_report(
-        scores,
-        diagnose.advice_by_band(scores, lg.advice_rules, lg.rules),
-        diagnose.weak_metrics(carded, s.card, lg.metric_info),
-        diagnose.risk_warnings(carded, s.card),
-        categories=lg.fmap.categories,
-    )
+def _report(lg: League, team: str | None = None, population: str = "batting") -> DataFrame:
+    """Every team's report, or one's; each row carries everyone's statistics, so others can go first."""
+    shared_root(lg.spark)
+    # one row per team, read for the statistics and for the reports
+    current = lg.current.checkpoint()
+    s = Scored(lg.stored_rows, lg.fmap, lg.rules, lg.quartiles, current=current)
+    if team is not None:
+        current = current.where(F.col("team") == strip_outer_space(F.lit(team)))
+    rows = merge.category_rows(current, category_tables=lg.fmap.category_tables, population=population)
+    return report.team_report(rows.join(F.broadcast(s.stats), "category", "left"), s.card, lg.advice_rules, lg.metric_info)
 
 
 def team_report(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:

@@ -276,6 +276,28 @@ def test_bootstrap_reads_and_saves_csv_primaries(spark, odd):
     assert again.count() == 7
 
 
+def test_a_csv_primary_with_an_unreadable_date_loads(spark):
+    primary = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(primary, "run_daily"), "w") as fh:
+        fh.write("team,date,SB,CS\nA,TBD,4,x\nB,2025-08-01,5,1\n")
+    rows = load_with_fallback(spark, primary, None, "run", fmt="csv").select("team", "date", "SB", "CS").orderBy("team")
+    assert [tuple(r) for r in rows.collect()] == [("A", None, 4, None), ("B", dt.date(2025, 8, 1), 5, 1)]
+
+
+def test_default_teams_come_from_the_settings(spark):
+    from pennant.plans import feed_jobs
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in spec.TABLES:
+        spark.createDataFrame([], spec.stored_schema(t)).write.parquet(os.path.join(folder, f"{spec.stored_name(t)}.parquet"))
+    assert feed_jobs.team_options(spark, folder).isEmpty()
+    spark.conf.set(feed_jobs.DEFAULT_TEAMS, '["Zed", "Ann, Inc."]')
+    try:
+        assert [tuple(r) for r in feed_jobs.team_options(spark, folder).orderBy("pos").collect()] == [(1, "Zed"), (2, "Ann, Inc.")]
+    finally:
+        spark.conf.unset(feed_jobs.DEFAULT_TEAMS)
+
+
 def test_corrupt_primary_is_treated_as_missing_and_left_in_place(spark, odd):
     primary = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     seed = tempfile.mkdtemp(prefix="run-", dir="/tmp")
