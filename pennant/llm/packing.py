@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import base64
 import os
+import re
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,14 +40,34 @@ SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\
 SPECIAL = {"<|endoftext|>": 50256}
 
 
+#: A run of white space that the pattern above can no longer split, looked for where runs begin.
+BLANK_RUN = re.compile(r"(?<!\s)\s{100000}")
+
+
 def load_encoder(ranks_file: str):
-    """Encoder of text to ids from a rank file (base64 token and id per line)."""
+    """Encoder of text to ids from a rank file (base64 token and id per line).
+
+    Texts with very long runs of white space are encoded by the slower ``tokenizers``
+    library instead, from the same vocabulary in a ``.json`` file beside the rank file.
+    """
     import tiktoken
 
     with open(ranks_file, "rb") as fh:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, fh)}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+    @cache
+    def plain():
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json")
+
+    def encode(text: str) -> np.ndarray:
+        if BLANK_RUN.search(text):
+            return np.array(plain().encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+        return encoding.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 class Mixture:

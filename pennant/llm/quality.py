@@ -301,7 +301,9 @@ def keep_good(docs: DataFrame, model: Model) -> DataFrame:
         for batch in by_size(batches, "text"):
             yield batch.filter(pa.array(shared.value.scores(_views(batch))[-1] >= KEEP_FROM))
 
-    return docs.withColumn("n_chars", F.col("n_chars").cast("long")).mapInArrow(run, docs.withColumn("n_chars", F.col("n_chars").cast("long")).schema)
+    # a name with a dot would be taken for a field of a struct
+    rows = docs.withColumn("n_chars", F.col("n_chars").cast("long")).toDF(*[f"column {i}" if "." in c else c for i, c in enumerate(docs.columns)])
+    return rows.mapInArrow(run, rows.schema).toDF(*docs.columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

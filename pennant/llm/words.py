@@ -93,7 +93,7 @@ def words_of(data: np.ndarray, at: np.ndarray, pattern: Pattern, stem: int | Non
     return mix(out), np.searchsorted(begin, at), begin
 
 
-def by_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def by_size(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
