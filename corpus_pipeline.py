@@ -19,7 +19,10 @@ from pennant.sources.tables import read_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects.
+
+    Each row is judged by itself, so repeated rows fare alike; a null text counts as empty.
+    """
     return quality.keep_good(docs, quality.train(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -33,21 +36,22 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     spare = publish(spark, groups.where("component_id <> doc_id").select("doc_id").distinct(), "near_duplicates_dropped")
     kept = docs.join(broadcast_if_small(spare), "doc_id", "left_anti")
     repeated = publish(spark, groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated_ids")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
     if repeated.isEmpty():
-        return kept.select(docs.columns)
+        return kept.select(columns)
     once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    return kept.join(repeated, "doc_id", "left_anti").select(columns).union(once.select(columns))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item; a null or empty text holds none."""
     found = decontaminate.find_benchmark_passages(docs, read_table(spark, sf_dir, "benchmark"))
     leaks = broadcast_if_small(publish(spark, found.where(F.size("passages") > 0).select("row_key").distinct(), "contaminated"))
     return docs.join(leaks, decontaminate.row_key(docs) == leaks["row_key"], "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in the texts by their kind, such as ``<email>``."""
+    """Replace personal data in the texts by their kind, such as ``<email>``; a null text stays null."""
     found = identifiers.find_identifiers(docs).where(F.size("spans") > 0).select("row_key", "spans").dropDuplicates(["row_key"])
     side = broadcast_if_small(publish(spark, found, "personal_data")).alias("found")
     both = docs.alias("docs").join(side, identifiers.row_key(docs) == F.col("found.row_key"), "left")
@@ -57,7 +61,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into training sequences, with their token ids."""
+    """Pack the documents into training sequences, with their token ids; a null text counts as empty."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
