@@ -15,8 +15,10 @@ every linked group without comparing all pairs:
 3. Documents that share an index entry are candidates.  Their sizes, parity
    sketches of their sets and how many entries they share each bound how much
    the sets can have in common; those that may reach the threshold are verified
-   exactly on their whole sets.  Within an entry everyone is first compared with
-   one pivot; only members that stay in different groups are compared further.
+   exactly on their whole sets.  Entries that hold the same documents count as
+   one.  Within an entry everyone is first compared with one pivot; only members
+   that stay in different groups are compared further, each pair as a rule at
+   the first entry it shares.
 
 Signatures and sets are computed in the tasks with numpy; everything that
 relates documents is a Spark join or aggregate.
@@ -26,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pennant.llm import bitmap
@@ -43,6 +45,10 @@ FREQUENT_FROM = 4
 #: Parity sketch of a set: bit i tells whether an odd number of its shingles fall on i.
 SKETCH_BITS = 256
 SKETCH = [f"sketch_{i}" for i in range(SKETCH_BITS // 64)]
+#: A candidate pair is compared by longer sketches before its whole sets are brought together.
+LONG_SKETCH_BITS = 4096
+#: So many of a document's least index entries go with it, to tell where a pair has met before.
+LEAST = 8
 
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
@@ -81,6 +87,11 @@ def parity_sketches(sets: list[np.ndarray]) -> list[pa.Array]:
     return [pa.array(longs[:, i]) for i in range(len(SKETCH))]
 
 
+def long_sketch(own: np.ndarray) -> np.ndarray:
+    odd = np.bincount((own % _U(LONG_SKETCH_BITS)).astype(np.int64), minlength=LONG_SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _describe(width: int):
     """Per document its set's size, digest and sketch; per task the shingles it saw in several different sets."""
 
@@ -176,15 +187,28 @@ def _index(width: int, percent: int, frequent, wanted=None):
     return run
 
 
+def merged_entries(entries: DataFrame) -> DataFrame:
+    """``entry, weight``: one entry for all that hold exactly the same sets, and how many these are.
+
+    Alike documents share most of their entries, so this leaves few of them.
+    Entries with a single set are left out.
+    """
+    members = entries.groupBy("entry").agg(F.count("*").alias("k"), *[F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"h{i}") for i in (0, 1)])
+    return members.where("k > 1").groupBy("k", "h0", "h1").agg(F.min("entry").alias("entry"), F.count("*").alias("weight")).select("entry", "weight")
+
+
 def _sets(width: int, wanted):
     def run(batches):
         for batch in batches:
             ids = batch.column("doc_id")
             keep = bitmap.contains(wanted.value, ids.fill_null(0).to_numpy(zero_copy_only=False)) & ~ids.is_null().to_numpy(zero_copy_only=False)
             for part in by_size([batch.filter(pa.array(keep))], "text", 1 << 20):
-                sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), width)]
-                at = np.cumsum([0, *map(len, sets)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(sets)))], ["doc_id", "shingles"])
+                sets = shingle_sets(part.column("text"), width)
+                lists = []
+                for values in (sets, [long_sketch(s) for s in sets]):
+                    at = np.cumsum([0, *map(len, values)]).astype(np.int32)
+                    lists.append(pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(values).view(np.int64))))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), *lists], ["doc_id", "n", "shingles", "sketch"])
 
     return run
 
@@ -205,17 +229,21 @@ class _Join:
         p = self.percent
         apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in SKETCH), F.lit(0))
         sizes = (F.col("n") * 100 >= F.col("n_b") * p) & (F.col("n_b") * 100 >= F.col("n") * p)
-        return sizes & (apart <= F.expr(f"n + n_b - 2 * ceil({p} * (n + n_b) / {100 + p})"))
+        return sizes & (apart <= self.may_differ())
+
+    def may_differ(self) -> Column:
+        """How many shingles of a linked pair may lie in one of its sets only."""
+        return F.expr(f"n + n_b - 2 * ceil({self.percent} * (n + n_b) / {100 + self.percent})")
 
     def may_link(self, pairs: DataFrame) -> DataFrame:
-        """``a, b`` of the pairs that share enough entries; ``pairs`` has a row per shared entry with both sizes and kinds.
+        """``a, b`` of the pairs that share enough entries; ``pairs`` has a row per shared entry with its weight, both sizes and kinds.
 
         A set indexed by rare shingles alone has all its entries before the others in
         the global order, so what it shares with another set is at most the entries
         they share and its remaining shingles.
         """
         p = self.percent
-        shared = pairs.groupBy("a", "b").agg(F.count("*").alias("shared"), *[F.first(c).alias(c) for c in ("n", "rare", "n_b", "rare_b")])
+        shared = pairs.groupBy("a", "b").agg(F.sum("weight").alias("shared"), *[F.first(c).alias(c) for c in ("n", "rare", "n_b", "rare_b")])
         needed = F.expr(f"ceil({p} * (n + n_b) / {100 + p})")
         rest = lambda size: f"ceil({p} * {size} / 100) - 1"
         beyond = F.expr(f"CASE WHEN rare AND rare_b THEN greatest({rest('n')}, {rest('n_b')}) WHEN rare THEN {rest('n')} WHEN rare_b THEN {rest('n_b')} ELSE n + n_b END")
@@ -226,11 +254,18 @@ class _Join:
         spark = self.docs.sparkSession
         pairs = publish(spark, pairs, "pairs")
         wanted = bitmap.build(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "doc_id")
-        sets = self.docs.mapInArrow(_sets(self.width, wanted), "doc_id long, shingles array<long>")
+        sets = publish(spark, self.docs.mapInArrow(_sets(self.width, wanted), "doc_id long, n long, shingles array<long>, sketch array<long>"), "sets")
+
+        def with_both(pairs: DataFrame, column: str) -> DataFrame:
+            sides = [sets.select(F.col("doc_id").alias(end), F.col("n").alias(n), F.col(column).alias(value)) for end, n, value in (("a", "n", "x"), ("b", "n_b", "y"))]
+            return pairs.join(sides[0], "a").join(sides[1], "b")
+
+        apart = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+        close = publish(spark, with_both(pairs, "sketch").where(apart <= self.may_differ()).select("a", "b").distinct(), "close_pairs")
         both = F.size(F.array_intersect("x", "y"))
-        found = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a").join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
-        found = publish(spark, found.select("a", "b", both.alias("both"), F.size("x").alias("n"), F.size("y").alias("m")), "links")
-        found = found.where(100 * F.col("both") >= self.percent * (F.col("n") + F.col("m") - F.col("both"))).select("a", "b")
+        found = with_both(close, "shingles")
+        found = publish(spark, found.select("a", "b", both.alias("both"), "n", "n_b"), "links")
+        found = found.where(100 * F.col("both") >= self.percent * (F.col("n") + F.col("n_b") - F.col("both"))).select("a", "b")
         self.links = found if self.links is None else self.links.union(found)
 
 
@@ -267,8 +302,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     schema = "entry long, set_id long, n long, rare boolean"
     shared = docs.mapInArrow(_index(width, percent, frequent), schema).groupBy("entry").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).where("lo <> hi").select("entry")
     wanted = bitmap.build(shared, "entry")
-    index = docs.mapInArrow(_index(width, percent, frequent, wanted), schema).distinct()
-    index = publish(spark, index.join(classes, "set_id").where("representative is not null").select("entry", F.col("representative").alias("doc_id"), "n", "rare", *SKETCH), "index")
+    entries = publish(spark, docs.mapInArrow(_index(width, percent, frequent, wanted), schema).distinct(), "entries")
+    index = entries.join(merged_entries(entries), "entry").join(classes, "set_id").where("representative is not null")
+    least = F.slice(F.array_sort(F.collect_set("entry").over(Window.partitionBy("set_id"))), 1, LEAST)  # a set's own entries
+    index = publish(spark, index.select("entry", "weight", F.col("representative").alias("doc_id"), "n", "rare", least.alias("least"), *SKETCH), "index")
 
     groups = _link(spark, _Join(docs, width, percent), index)
 
@@ -296,8 +333,11 @@ def _link(spark: SparkSession, join: _Join, index: DataFrame) -> DataFrame:
             return groups
         rest = grouped.join(open_.select("entry"), "entry", "left_semi")
         if left <= 2 * rows or (last is not None and 2 * left > last):  # pivots no longer settle much
-            other = rest.select("entry", F.col("doc_id").alias("b"), F.col("component").alias("other"), *_with("_b"))
-            join.verify(join.may_link(rest.withColumnRenamed("doc_id", "a").join(other, "entry").where((F.col("component") < F.col("other")) & join.alike())))
+            other = rest.select("entry", F.col("doc_id").alias("b"), F.col("component").alias("other"), F.col("least").alias("least_b"), *_with("_b"))
+            # alike documents share many entries; all but the first are left out where their least entries show it
+            first = F.coalesce(F.col("entry") <= F.array_min(F.array_intersect("least", "least_b")), F.lit(True))
+            pairs = rest.withColumnRenamed("doc_id", "a").join(other, "entry").where((F.col("component") < F.col("other")) & join.alike() & first)
+            join.verify(pairs.select("a", "b").distinct())
             return components(spark, join.links)
         last, turn = left, turn + 1
         join.verify(with_pivot(rest, turn))
