@@ -15,6 +15,7 @@ only their surroundings give them away.  Those surroundings are learned:
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +25,10 @@ from pennant.llm.words import by_size
 from pennant.sources.outputs import publish
 from pennant.sources.tables import read_table
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A match is looked for only where a run of its first characters begins, so that very long runs take linear time.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+FIRST_EMAIL = re.compile(r"(?<![A-Za-z0-9._%+-])" + EMAIL.pattern)
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -44,11 +47,19 @@ def _luhn(digits: str) -> bool:
     return (sum(map(int, digits[::-2])) + sum(d - 9 * (d > 9) for d in twice)) % 10 == 0
 
 
+def _emails(text: str) -> Iterator[re.Match]:
+    """Addresses from the left; one may begin right where another ends, inside a run."""
+    at = 0
+    while m := EMAIL.match(text, at) or FIRST_EMAIL.search(text, at):
+        yield m
+        at = m.end()
+
+
 def fixed_formats(text: str) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every entity in a fixed format, by start, then kind."""
     out = []
     if "@" in text:
-        out += [("email", *m.span()) for m in EMAIL.finditer(text)]
+        out += [("email", *m.span()) for m in _emails(text)]
     if DIGIT.search(text):
         out += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) <= 3 and int(p or "0") <= 255 for p in (q.lstrip("0") for q in m.group().split(".")))]
         for m in CARD.finditer(text):
@@ -65,11 +76,17 @@ def _pattern(text: str, start: int) -> str | None:
 
     Where the line has only one word before the place, a line feed stands for the other.
     """
-    near = text[max(0, start - 80) : start]
-    left = near.rsplit("\n", 1)[-1]
-    marks = re.search(r"[\"'(<\[]*$", left).group()
-    before = left[: len(left) - len(marks)].split()
-    if len(before) == 1 and (start <= 80 or "\n" in near):
+    reach = 80
+    while True:
+        near = text[max(0, start - reach) : start]
+        left = near.rsplit("\n", 1)[-1]
+        words = left.rstrip("\"'(<[")
+        marks, before = left[len(words) :], words.split()
+        whole_line = reach >= start or "\n" in near
+        if whole_line or len(before) > 2:  # the first of the words may be cut
+            break
+        reach *= 4
+    if len(before) == 1:
         before.insert(0, "\n")
     return " ".join([*before[-2:], marks]).lower() if len(before) >= 2 else None
 

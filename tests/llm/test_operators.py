@@ -6,6 +6,7 @@ import io
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -267,3 +268,22 @@ def test_sketches_never_differ_in_more_bits_than_the_sets_in_shingles():
 
 def test_an_address_part_of_thousands_of_zeros_is_read():
     assert identifiers.fixed_formats("0" * 5000 + ".1.2.3")[0][0] == "ip"
+
+
+def test_fixed_formats_equal_a_plain_search_and_take_linear_time():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    random = np.random.default_rng(5)
+    for _ in range(20_000):
+        text = "".join(random.choice(list("a1_.@- "), 24, p=[0.15, 0.25, 0.05, 0.25, 0.15, 0.05, 0.1]))
+        assert [m.span() for m in identifiers._emails(text)] == [m.span() for m in re.finditer(plain["email"], text)]
+        assert [m.span() for m in identifiers.IP.finditer(text)] == [m.span() for m in re.finditer(plain["ip"], text)]
+    begin = time.monotonic()
+    assert identifiers.fixed_formats("1" * 1_000_000 + " a@b.example " + "x" * 1_000_000) == [("email", 1_000_001, 1_000_012)]
+    assert time.monotonic() - begin < 10
+
+
+def test_context_reaches_over_long_words():
+    word = "w" * 500
+    assert identifiers._pattern(f"the Key {word} \"A1", len(word) + 10) == f'key {word} "'
+    assert identifiers._pattern(f"line\n{word} A1", len(word) + 6) == f"\n {word} "
+    assert identifiers._pattern("A1", 0) is None
