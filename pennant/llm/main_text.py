@@ -28,8 +28,8 @@ from pennant.sources.tables import read_table
 
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 128, 16, 16
 INPUTS = PATH_SLOTS + WORD_SLOTS + 4
-#: Layouts to train on, and most pages to take their words from.
-LAYOUTS, WORD_PAGES = 1200, 200
+#: Layouts to train on, most pages to take their words from, and most words of a block.
+LAYOUTS, WORD_PAGES, BLOCK_WORDS = 1200, 200, 200
 
 _SKIPPED = r"script|style|noscript|template|svg|textarea|select|iframe|object|button"
 MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S | re.I)
@@ -98,8 +98,7 @@ def vectors(page: list) -> np.ndarray:
     for i, (path, text, linked) in enumerate(page):
         out[i, list(_path(path))] = 1
         words = text.split()
-        for w in words if len(words) <= 12 else words[:6] + words[-6:]:  # enough to tell what kind of block it is
-            out[i, PATH_SLOTS + _slot(w, WORD_SLOTS)] += 1 / min(len(words), 12)
+        out[i, PATH_SLOTS : PATH_SLOTS + WORD_SLOTS] = np.bincount([_slot(w, WORD_SLOTS) for w in words], minlength=WORD_SLOTS) / len(words)
         out[i, -4:] = min(len(text), 2000) ** 0.5 / 20, min(linked / len(text), 1.0), len(words) / 100 if len(words) < 100 else 1.0, 1.0
     return out
 
@@ -257,7 +256,8 @@ def train(pages: DataFrame, most: int = WORD_PAGES) -> Network:
     """Train on generated layouts filled with words from at most ``most`` of the pages."""
     some = pages.where("html IS NOT NULL").select(F.xxhash64("page_id").alias("h"), "page_id").orderBy("h", "page_id").limit(most)
     rows = pages.join(F.broadcast(some.select("page_id").distinct()), "page_id").select("page_id", "html").orderBy("page_id", "html").limit(most)
-    words = [w for r in rows.toLocalIterator() for _, text, _ in blocks(r["html"]) for w in text.split()[:200]]
+    some_of = lambda own: own[:: -(-len(own) // BLOCK_WORDS)]  # spread over the whole block
+    words = [w for r in rows.toLocalIterator() for _, text, _ in blocks(r["html"]) for w in some_of(text.split())]
     return fit(words or ["word"])
 
 
