@@ -102,9 +102,15 @@ def read_archive(source) -> Iterator[tuple[dict, bytes]]:
         yield head, payload
 
 
+def arrow_uri(folder: str) -> str:
+    """Spark's name of a folder as Arrow knows it: object stores that Spark calls s3a or s3n are s3 there."""
+    scheme, mark, path = folder.partition("://")
+    return f"s3{mark}{path}" if scheme in ("s3a", "s3n") else folder
+
+
 def _write(folder: str):
     def run(batches):
-        where, path = fs.FileSystem.from_uri(folder)
+        where, path = fs.FileSystem.from_uri(arrow_uri(folder))
         where.create_dir(path, recursive=True)
         held, size = [], 0
 
@@ -131,7 +137,7 @@ def _read(folder: str):
     names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "file"]
 
     def run(batches):
-        where, path = fs.FileSystem.from_uri(folder)
+        where, path = fs.FileSystem.from_uri(arrow_uri(folder))
 
         def batch_of(rows):
             kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string()]

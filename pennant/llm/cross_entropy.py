@@ -83,8 +83,9 @@ def _ask(ranges: int):
         counts = np.zeros(len(keys), dtype=np.int64)
         counts[np.searchsorted(keys, some)] = times
         number = ((keys >> _U(32)) * _U(ranges) >> _U(32)).astype(np.int64)
-        at = np.searchsorted(number, np.arange(ranges + 1))
-        rows = [(r, _pack(keys[a:b]), _pack(counts[a:b]), _pack(everything[a:b])) for r, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True)) if a < b]
+        held, at = np.unique(number, return_index=True)  # only ranges in which the block has keys
+        upto = np.append(at[1:], len(keys))[: len(at)]
+        rows = [(r, _pack(keys[a:b]), _pack(counts[a:b]), _pack(everything[a:b])) for r, a, b in zip(held.tolist(), at.tolist(), upto.tolist(), strict=True)]
         columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.int64(), pa.binary(), pa.binary(), pa.binary()))]
         return pa.Table.from_arrays([pa.array([table["block"][0].as_py()] * len(rows), pa.int64()), *columns], ["block", "range", "keys", "target", "everything"])
 

@@ -287,3 +287,9 @@ def test_context_reaches_over_long_words():
     assert identifiers._pattern(f"the Key {word} \"A1", len(word) + 10) == f'key {word} "'
     assert identifiers._pattern(f"line\n{word} A1", len(word) + 6) == f"\n {word} "
     assert identifiers._pattern("A1", 0) is None
+
+
+def test_archive_folders_on_object_stores():
+    assert archives.arrow_uri("s3a://bucket/a://b") == "s3://bucket/a://b"
+    assert archives.arrow_uri("file:///shared/a") == "file:///shared/a"
+    assert archives.arrow_uri("file:/shared/a") == "file:/shared/a"
