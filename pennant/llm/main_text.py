@@ -200,11 +200,22 @@ def layout(random: np.random.Generator, words: list[str]) -> tuple[str, set[str]
         inner = text if maybe(0.6) else f"<{one('b', 'em', 'span', 'strong')}>{text}"
         return f"<{tag}>{inner}" + (f"</{tag}>" if maybe(0.9) else "<br>")
 
+    def plain() -> str:
+        text = say(2, 60)
+        main.add(text)
+        return f"<div>{text}</div>"
+
+    table = lambda: "<table>" + "".join(f"<tr>{own(one('td', 'td', 'th'), say(2, 6))}{own('td', say(2, 6))}</tr>" for _ in range(random.integers(1, 5))) + "</table>"
+    code = lambda: f"<div>{own('pre', say(3, 40))}</div>"
+    caption = lambda: f'<figure><img src="#">{own("figcaption", say(2, 15))}</figure>'
+
     def article() -> str:
         parts = [own(one("h1", "h1", "h2"), say(1, 14))] if maybe(0.85) else []
         for _ in range(random.integers(1, 14)):
             kind = random.random()
             parts.append(own("p", say(1, 90)) if kind < 0.85 else own("h2", say(1, 8)) if kind < 0.9 else own("blockquote", say(4, 40)) if kind < 0.94 else f"<ul>{own('li', say(2, 15))}{own('li', say(2, 15))}</ul>")
+            if maybe(0.12):
+                parts.append(one(table, code, caption, plain)())
             if maybe(0.04):
                 parts.append(box(one("div", "aside"), ("ad", "ads", "advert", "promo", "related"), say(2, 25)))
         return "".join(parts)

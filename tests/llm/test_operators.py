@@ -293,3 +293,15 @@ def test_archive_folders_on_object_stores():
     assert archives.arrow_uri("s3a://bucket/a://b") == "s3://bucket/a://b"
     assert archives.arrow_uri("file:///shared/a") == "file:///shared/a"
     assert archives.arrow_uri("file:/shared/a") == "file:/shared/a"
+
+
+def test_tables_code_and_plain_containers_belong_to_the_article():
+    main = ["Rivers of the north", "The river rises in the hills and runs to the sea.", "River name", "Length in km", "Long river", "300 km", "flow = rain - loss", "Some text in a plain container.", "The river in spring", "It floods each year when the snow melts."]
+    h1, p, a, b, c, d, pre, div, caption, last = main
+    page = f"""<html><head><title>Rivers</title></head><body><nav><ul><li><a href="#">Home page</a></li><li><a href="#">News</a></li></ul></nav>
+    <article><h1>{h1}</h1><p>{p}</p><table><tr><th>{a}</th><th>{b}</th></tr><tr><td>{c}</td><td>{d}</td></tr></table><pre>{pre}</pre><div>{div}</div>
+    <figure><img src="x"><figcaption>{caption}</figcaption></figure><p>{last}</p></article>
+    <div class="sidebar"><h3>Related</h3><ul><li><a href="#">More rivers</a></li></ul></div><footer>&copy; 2020 Someone</footer></body></html>"""
+    own = main_text.blocks(page)
+    keep = main_text.fit([f"word{i}" for i in range(500)]).label([main_text.vectors(own)])[0]
+    assert [text for (_, text, _), k in zip(own, keep, strict=True) if k] == main
