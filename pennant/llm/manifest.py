@@ -6,9 +6,10 @@ The tree is cut into aligned blocks of 4,096 leaves: a task builds a block's twe
 levels, and the blocks' tops are the leaves of the next, far smaller table, so no
 task holds more than a block however large a group is.
 
-Trees persist.  A changed row makes a new version of the tree, which copies only
-the row's ancestors and shares every other node: those inside the block where the
-block is built, those above it from the path that the block's top has.
+Trees persist: nodes are added and never changed.  A changed row makes a new version
+of the tree, which copies only the row's ancestors and links to every other node: to
+those inside the block where the block is built, to those above it by the path that
+the block's top has.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ LEVELS = 12
 #: Blocks whose paths are broadcast, about 1.5 KB each.
 BROADCAST_BLOCKS = 20_000
 PATH = "array<struct<left: string, right: string>>"
+COPIES = "array<struct<digest: string, left: string, right: string>>"
 
 
 def leaf_digest(columns: list[Column]) -> Column:
@@ -41,41 +43,77 @@ def _hash(*parts: bytes) -> bytes:
     return hashlib.sha256(b"".join(parts)).hexdigest().encode()
 
 
+class _Nodes:
+    """Tree nodes that are only ever added, so that versions of a tree share them.
+
+    A node is a number, with its digest and the numbers of the nodes below it.  Node 0
+    stands for none and has an empty digest.
+    """
+
+    def __init__(self) -> None:
+        self.digest = np.array([b""], dtype="S64")
+        self.left = self.right = np.zeros(1, dtype=np.int64)
+
+    def _add(self, digest: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        first = len(self.digest)
+        self.digest = np.concatenate([self.digest, np.array(digest, dtype="S64")])
+        self.left, self.right = np.concatenate([self.left, left]), np.concatenate([self.right, right])
+        return np.arange(first, len(self.digest))
+
+    def leaves(self, digest: list[bytes]) -> np.ndarray:
+        none = np.zeros(len(digest), dtype=np.int64)
+        return self._add(digest, none, none)
+
+    def over(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """New nodes, each over one or two that are there."""
+        return self._add([_hash(*both) for both in zip(self.digest[left].tolist(), self.digest[right].tolist(), strict=True)], left, right)
+
+    def beside(self, root: int, pos: np.ndarray, height: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Go down from ``root`` to the leaves at ``pos``; what stands left and right of each way, from the leaves up."""
+        at, out = np.full(len(pos), root), []
+        for k in reversed(range(height)):
+            odd = pos >> k & 1 == 1
+            out.append((np.where(odd, self.left[at], 0), np.where(odd, 0, self.right[at])))
+            at = np.where(odd, self.right[at], self.left[at])
+        return out[::-1]
+
+    def replace(self, root: int, pos: np.ndarray, digest: list[bytes], height: int) -> np.ndarray:
+        """One new version per leaf at ``pos``: copies its ancestors over the nodes that ``root`` has; returns the copies, leaves first, roots last."""
+        copies = [self.leaves(digest)]
+        for left, right in self.beside(root, pos, height):
+            copies.append(self.over(np.where(left > 0, left, copies[-1]), np.where(left > 0, copies[-1], right)))
+        return np.stack(copies, axis=1)
+
+
 def _block(table: pa.Table, most: int) -> pa.Table:
     """Build one block: each leaf's path to the block's top, the versions of changed leaves, and the top on the first row."""
     table = table.sort_by("pos")
-    m = table.num_rows
-    levels = [np.array(table.column("leaf").to_pylist(), dtype="S64")]
-    for _ in range(min(most, (table.column("n")[0].as_py() - 1).bit_length())):
-        below = levels[-1].tolist()
-        levels.append(np.array([_hash(*below[i : i + 2]) for i in range(0, len(below), 2)], dtype="S64"))
-    height = len(levels) - 1
-    left, right = np.zeros((m, height), dtype="S64"), np.zeros((m, height), dtype="S64")
-    for k, nodes in enumerate(levels[:-1]):
-        own = np.arange(m) >> k
-        odd = own & 1 == 1
-        left[odd, k] = nodes[own[odd] - 1]
-        beside = ~odd & (own + 1 < len(nodes))
-        right[beside, k] = nodes[own[beside] + 1]
-    versions: list[list[bytes] | None] = [None] * m
-    for i, (before, now) in enumerate(zip(table.column("leaf").to_pylist(), table.column("now").to_pylist(), strict=True)):
-        if now is not None and now != before:
-            copies = [now.encode()]
-            for a, b in zip(left[i], right[i], strict=True):
-                copies.append(_hash(a, copies[-1], b))
-            versions[i] = copies
-    side = lambda x: pa.array(x.reshape(-1).tolist(), pa.binary()).cast(pa.string())
-    path = pa.ListArray.from_arrays(pa.array(np.arange(m + 1) * height, pa.int32()), pa.StructArray.from_arrays([side(left), side(right)], ["left", "right"]))
-    top = pa.array([levels[-1][0].decode()] + [None] * (m - 1), pa.string())
-    out = table.append_column("path", path).append_column("copies", pa.array(versions, pa.list_(pa.binary())).cast(pa.list_(pa.string())))
-    return out.append_column("top", top)
+    m, height = table.num_rows, min(most, (table.column("n")[0].as_py() - 1).bit_length())
+    before, now = table.column("leaf").to_pylist(), table.column("now").to_pylist()
+    nodes = _Nodes()
+    level = nodes.leaves([x.encode() for x in before])
+    for _ in range(height):
+        level = nodes.over(*np.append(level, level[:0] if len(level) % 2 == 0 else 0).reshape(-1, 2).T)
+    root = level[0]
+    changed = np.array([new is not None and new != old for old, new in zip(before, now, strict=True)])
+    versions = nodes.replace(root, np.flatnonzero(changed), [now[i].encode() for i in np.flatnonzero(changed)], height).reshape(-1)
+    text = lambda at: pa.array(nodes.digest[at].tolist(), pa.binary()).cast(pa.string())
+    beside = nodes.beside(root, np.arange(m), height)
+    left, right = (np.array([both[k] for both in beside], dtype=np.int64).T.reshape(-1) for k in (0, 1))
+    path = pa.ListArray.from_arrays(pa.array(np.arange(m + 1) * height, pa.int32()), pa.StructArray.from_arrays([text(left), text(right)], ["left", "right"]))
+    copies = pa.ListArray.from_arrays(
+        pa.array(np.append(0, np.cumsum(changed)) * (height + 1), pa.int32()),
+        pa.StructArray.from_arrays([text(versions), text(nodes.left[versions]), text(nodes.right[versions])], ["digest", "left", "right"]),
+        mask=pa.array(~changed),
+    )
+    return table.append_column("path", path).append_column("copies", copies).append_column("top", pa.array([nodes.digest[root].decode()] + [None] * (m - 1), pa.string()))
 
 
 def _climb(leaves: DataFrame, most: int, high: int) -> DataFrame:
     """Adds ``path``, ``copies`` and ``root`` to leaves (tree, n, pos, leaf, now, ...) of trees with at most ``most`` leaves, in blocks ``high`` levels high."""
     spark = leaves.sparkSession
     leaves = leaves.withColumn("block", F.shiftright("pos", high))
-    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in leaves.schema] + [f"path {PATH}", "copies array<string>", "top string"])
+    schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in leaves.schema] + [f"path {PATH}", f"copies {COPIES}", "top string"])
     built = publish(spark, leaves.groupBy("tree", "block").applyInArrow(lambda block: _block(block, high), schema), "manifest_blocks")
     tops = built.where("top IS NOT NULL").select(
         "tree", F.shiftright(F.col("n") + (1 << high) - 1, high).alias("n"), F.col("block").alias("pos"), F.col("top").alias("leaf"), F.lit(None).cast("string").alias("now")
@@ -89,8 +127,17 @@ def _climb(leaves: DataFrame, most: int, high: int) -> DataFrame:
 
 
 def _copy_above(copies: str, path: str) -> Column:
-    """Continue versions along a path: each step copies one ancestor."""
-    step = lambda done, at: F.concat(done, F.array(F.sha2(F.concat(at["left"], F.element_at(done, -1), at["right"]), 256)))
+    """Continue versions along a path: each step copies one ancestor, over the last copy and the node beside it."""
+
+    def step(done: Column, at: Column) -> Column:
+        last = F.element_at(done, -1)["digest"]
+        first = at["left"] == ""
+        node = F.struct(
+            F.sha2(F.concat(at["left"], last, at["right"]), 256).alias("digest"),
+            F.when(first, last).otherwise(at["left"]).alias("left"), F.when(first, at["right"]).otherwise(last).alias("right"),
+        )
+        return F.concat(done, F.array(node))
+
     return F.when(F.col(copies).isNotNull(), F.aggregate(F.col(path), F.col(copies), step))
 
 
@@ -106,6 +153,9 @@ def prove(rows: DataFrame, group: str, order: str, leaf: str, now: str, levels:
     * ``subroot`` and ``root``: the top of the group's tree, and of the tree over the groups
     * ``copies``: of a changed row, the digests its version copied, from the row up to
       the version's root; null where nothing changed, and the root itself holds
+    * ``version``: these copies as nodes, each with the digests of the one or two nodes
+      below it, of which one is a copy and the other is shared with the manifest; so a
+      version can be read from its root down
 
     No rows give no rows.
     """
@@ -122,10 +172,10 @@ def prove(rows: DataFrame, group: str, order: str, leaf: str, now: str, levels:
         F.lit(0).alias("tree"), F.lit(size["groups"]).alias("n"), (F.col("tree") - 1).alias("pos"), F.col("subroot").alias("leaf"), F.lit(None).cast("string").alias("now")
     )
     over = _climb(tops, size["groups"], levels).select((F.col("pos") + 1).alias("tree"), F.col("path").alias("above"), "root")
-    out = trees.join(broadcast_if_small(over, BROADCAST_BLOCKS), "tree")
+    out = trees.join(broadcast_if_small(over, BROADCAST_BLOCKS), "tree").withColumn("version", _copy_above("copies", "above"))
     return out.select(
         F.col("name").alias(group), F.col("key").alias(order), F.col("leaf").alias(leaf),
-        F.concat("path", "above").alias("path"), "subroot", "root", _copy_above("copies", "above").alias("copies"),
+        F.concat("path", "above").alias("path"), "subroot", "root", F.col("version.digest").alias("copies"), "version",
     )
 
 

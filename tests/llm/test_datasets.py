@@ -93,6 +93,25 @@ def test_manifest_equals_plain_trees(spark, levels):
     assert manifest.prove(df.where("false"), "lang", "doc_id", "leaf", "now").collect() == []
 
 
+@pytest.mark.parametrize("levels", [2, 12])
+def test_versions_share_all_but_the_changed_row(spark, levels):
+    groups = {"a": 21, "b": 1, "c": 6}
+    rows = [(g, i, sha(g, str(i)), sha("new", g, str(i)) if i % 5 == 0 else None) for g, n in groups.items() for i in range(n)]
+    df = spark.createDataFrame(rows, "lang string, doc_id long, leaf string, now string").repartition(3)
+    trees = [tree([r[2] for r in rows if r[0] == g]) for g in groups]
+    below = {}
+    for levels_up in [*trees, tree([t[-1][0] for t in trees])]:
+        for low, high in itertools.pairwise(levels_up):
+            below |= {node: low[2 * i : 2 * i + 2] for i, node in enumerate(high)}
+    leaves = lambda node, links: [x for child in links[node] for x in leaves(child, links)] if node in links else [node]
+    found = manifest.prove(df, "lang", "doc_id", "leaf", "now", levels).where("version IS NOT NULL").collect()
+    assert len(found) == sum(r[3] is not None for r in rows)
+    for r in found:
+        assert [v.digest for v in r.version] == r.copies and not {v.digest for v in r.version} & set(below)
+        links = below | {v.digest: [x for x in (v.left, v.right) if x] for v in r.version[1:]}
+        assert leaves(r.copies[-1], links) == [now if (g, i) == (r.lang, r.doc_id) else leaf for g, i, leaf, now in rows]
+
+
 def test_leaf_digests_tell_values_from_nulls(spark):
     df = spark.createDataFrame([(1, "é"), (None, None), (2, "")], "n int, t string")
     assert [r[0] for r in df.select(manifest.leaf_digest([F.col("n"), F.col("t")])).collect()] == [sha("1:12:é"), sha("--"), sha("1:20:")]
