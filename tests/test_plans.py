@@ -6,6 +6,8 @@ import os
 import pytest
 
 from jobs import job
+from pennant import spec
+from pennant.operators import merge
 from pennant.plans import scorecard_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -48,6 +50,14 @@ def test_scores_need_no_single_partition_exchange(spark, league_dir):
     assert "BroadcastHashJoin" in plan
 
 
+def test_feed_lines_are_dealt_before_they_are_sorted(spark):
+    """So a task sorts its share of the shuffle, however much it has read."""
+    keys = spark.createDataFrame([("hit", "A", None, 1)], "table_name string, team string, date date, seq long")
+    lines = keys.selectExpr("*", *[f"'1' AS {m}" for m in spec.METRICS])
+    plan = _plan(merge.keep_last_arrival(lines))
+    assert "Sort" in plan and plan.rindex("Sort") < plan.rindex("Exchange")
+
+
 def test_date_range_reaches_the_feed_scan(spark, league_dir):
     plan = _plan(job("fetch_between_dates")(spark, league_dir))
     scan = [line for line in plan.splitlines() if "FileScan" in line and "stat_feed" in line]
