@@ -161,23 +161,26 @@ def read_marks(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def stream_quarantine(spark: SparkSession, feed_stream: DataFrame, paths: StreamPaths, available_now: bool = True):
     """Divert unusable lines to a quarantine sink, once per seq, and pass valid ones on unchanged.
 
-    Both go into one Parquet table by Spark's exactly-once file sink, partitioned by
-    whether a line is ``usable``; valid lines keep all their raw columns and copies.
+    Each sink is a Parquet table with a folder per micro-batch, of which readers take the
+    newest complete one; valid lines keep all their raw columns and copies.  Lines are
+    written as they are read, without sorting them by sink.
     """
-    reason = conform.unusable_reason()
-    lines = feed_stream.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
-    writer = lines.writeStream.format("parquet").option("path", paths.table("lines")).partitionBy("usable").outputMode("append")
-    return _run(writer, paths.checkpoint, available_now)
+    bad, valid = Snapshots(spark, paths.table("quarantine")), Snapshots(spark, paths.table("valid"))
+
+    def per_batch(batch: DataFrame, epoch: int) -> None:
+        bad.write(conform.unusable_lines(batch), epoch)
+        valid.write(batch.where(conform.unusable_reason().isNull()), epoch)
+
+    return _run(feed_stream.writeStream.foreachBatch(per_batch), paths.checkpoint, available_now)
 
 
 def read_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    bad = spark.read.parquet(paths.table("lines")).where(~F.col("usable").cast("boolean"))
-    return bad.select("seq", "table_name", F.col("team").alias("raw_team"), F.col("date").alias("raw_date"), "reason").dropDuplicates(["seq"])
+    return Snapshots(spark, paths.table("quarantine")).all(conform.QUARANTINE_SCHEMA).dropDuplicates(["seq"])
 
 
 def read_valid_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """The lines passed on, as they were sent."""
-    return spark.read.parquet(paths.table("lines")).where(F.col("usable").cast("boolean")).select(spec.FEED_SCHEMA.fieldNames())
+    return Snapshots(spark, paths.table("valid")).all(spec.FEED_SCHEMA)
 
 
 # -- scores after every day of arrivals ---------------------------------------------

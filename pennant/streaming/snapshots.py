@@ -9,6 +9,7 @@ Parquet tables; nothing is overwritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pennant.session import run_id
 
@@ -42,5 +43,10 @@ class Snapshots:
         earlier = [path for e, path in self.versions().items() if e < epoch]
         return self.spark.read.parquet(earlier[-1]) if earlier else None
 
+    def all(self, schema: str | StructType) -> DataFrame:
+        """The rows of every micro-batch, for a table to which each adds its own."""
+        folders = list(self.versions().values())
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
     def current(self) -> DataFrame:
         return self.spark.read.parquet(list(self.versions().values())[-1])

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import oracle
+from pennant import spec
 from pennant.operators import conform, merge
 from pennant.plans.league import League
 from pennant.sources.store import DailyStore
 from pennant.streaming import feed_stream as fs
+from pennant.streaming.snapshots import Snapshots
 
 
 @pytest.fixture(scope="module")
@@ -120,6 +122,21 @@ def test_stream_latest_and_marks_with_restart(spark, league_dir, feed_parts):
     assert passed.exceptAll(sent).isEmpty() and sent.exceptAll(passed).isEmpty()
 
 
+def test_each_micro_batch_adds_to_both_sinks_once(spark):
+    # lines made up for the test: one valid, one without a team, one with an unreadable date
+    rows = [{"seq": 1, "table_name": "hit", "team": "A", "date": "2025-05-01", "H": " 7"}, {"seq": 2, "table_name": "hit", "team": " ", "date": "2025-05-01"}, {"seq": 3, "table_name": "run", "team": "B", "date": "soon"}]
+    folder, paths = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    paths = fs.StreamPaths(paths)
+    lines = spark.createDataFrame([tuple(r.get(c) for c in spec.FEED_SCHEMA.fieldNames()) for r in rows], spec.FEED_SCHEMA)
+    for part in range(2):  # the second delivers the same lines again
+        lines.coalesce(1).write.parquet(f"{folder}/part-{part}")
+        _finish(fs.stream_quarantine(spark, _stream(spark, folder), paths))
+    for sink in ("quarantine", "valid"):
+        assert list(Snapshots(spark, paths.table(sink)).versions()) == [0, 1]
+    assert sorted((r.seq, r.reason) for r in fs.read_quarantine(spark, paths).collect()) == [(2, "bad_team"), (3, "bad_date")]
+    assert [(r.seq, r.H) for r in fs.read_valid_lines(spark, paths).collect()] == [(1, " 7")] * 2
+
+
 def test_score_history_equals_batch_replays_also_after_a_stop(spark, league_dir):
     lg = League(spark, league_dir)
     days = [d[0] for d in lg.feed.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()][:4]
