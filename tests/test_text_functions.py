@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pennant.functions.grading import fixed3, quartile_zone, score_band
-from pennant.functions.text import entity_key, feed_date, finite_number, strip_outer_space, whole_number
+from pennant.functions.text import decimal_text, entity_key, feed_date, finite_number, strip_outer_space, whole_number
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -58,6 +58,11 @@ def test_finite_number(spark, raw, expected):
     assert _one(spark, finite_number, raw) == expected
 
 
+@pytest.mark.parametrize("raw,expected", [(" 7", 7.0), ("\u00a01196\u3000", 1196.0), ("\u2028-.5\x1c\n", -0.5), ("1 2", None), ("\u00a0", None), ("\u00a0NaN", None)])
+def test_decimal_text_reads_numbers_amid_white_space(spark, raw, expected):
+    assert _one(spark, decimal_text, raw) == expected
+
+
 @pytest.mark.parametrize("raw,expected", [(12.0, 12), (1e2, 100), (12.5, None), (None, None), (1e30, None)])
 def test_whole_number(spark, raw, expected):
     assert _one(spark, whole_number, raw, "v double") == expected
