@@ -185,15 +185,20 @@ def read_valid_lines(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # -- scores after every day of arrivals ---------------------------------------------
 
+#: A day of arrivals lies in files of at most so many lines, since one task reads a file.
+LINES_PER_FILE = 100_000
+
 
 def split_by_arrival(spark: SparkSession, feed: DataFrame, path: str) -> list[str]:
     """Write the feed into one folder per arrival date; returns the folders in order of the dates.
 
     Each comes as a pattern that matches it alone, as a stream may go on from one such
-    pattern to the next.
+    pattern to the next.  A busy day lies in many files, so that all cores can share its
+    micro-batch.
     """
     lines = feed.drop("note").withColumn("arrival_date", F.to_date("fetched_at"))
-    lines.hint("rebalance", "arrival_date").write.mode("errorifexists").partitionBy("arrival_date").parquet(path)
+    writer = lines.hint("rebalance", "arrival_date").write.mode("errorifexists").option("maxRecordsPerFile", LINES_PER_FILE)
+    writer.partitionBy("arrival_date").parquet(path)
     days = spark.read.parquet(path).select("arrival_date").distinct().orderBy("arrival_date").collect()
     return [f"{path}/arrival_date={str(d[0])[:-1]}[{str(d[0])[-1]}]" for d in days]
 

@@ -154,6 +154,24 @@ def test_score_history_equals_batch_replays_also_after_a_stop(spark, league_dir)
         assert oracle.diff([tuple(r)[1:] for r in got if r["arrival_date"] == day], [tuple(r) for r in want.collect()]) == ""
 
 
+def test_a_busy_day_of_arrivals_lies_in_several_files(spark, league_dir, monkeypatch):
+    monkeypatch.setattr(fs, "LINES_PER_FILE", 100)
+    feed = League(spark, league_dir).feed
+    day = feed.groupBy(F.to_date("fetched_at").alias("d")).count().orderBy(F.desc("count")).first()
+    (folder,) = fs.split_by_arrival(spark, feed.where(F.to_date("fetched_at") == day["d"]), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/arrivals")
+    lines = spark.read.parquet(folder).groupBy(F.input_file_name()).count().collect()
+    assert len(lines) > 1 and max(r["count"] for r in lines) <= 100 and sum(r["count"] for r in lines) == day["count"]
+
+
+def test_latest_rows_of_all_tables_keep_rows_without_a_date(spark):
+    # rows made up for the test
+    rows = [("hit", "A", None, 9), ("hit", "A", "2025-05-01", 1), ("hit", "A", "2025-05-01", 2), ("run", "A", None, None)]
+    given = spark.createDataFrame(rows, "table_name string, team string, date string, H long").withColumn("date", F.col("date").cast("date"))
+    given = given.select("table_name", "team", "date", F.lit(None).cast("long").alias("seq"), *[F.col(m) if m == "H" else F.lit(None).cast(spec.METRIC_TYPES[m]).alias(m) for m in spec.METRICS])
+    got = merge.ranked_rows(merge.latest_ranked(given)).select("table_name", "team", F.col("date").cast("string"), "H").collect()
+    assert sorted(map(tuple, got)) == [("hit", "A", "2025-05-01", 2), ("run", "A", None, None)]
+
+
 def test_replaying_lines_changes_nothing(spark, league_dir):
     lg = League(spark, league_dir)
     once = merge.keep_last_arrival(lg.valid_feed)
