@@ -1,5 +1,6 @@
 """Steps of the near duplicate join that run within tasks."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -25,3 +26,17 @@ def test_copies_add_no_index_entries():
     rows = _first_index(5, 80, SimpleNamespace(value=np.empty(0, dtype=np.uint64)), SimpleNamespace(value=words))([batch])
     entries = [e for b in rows for e in b.column("entry").to_pylist()]
     assert entries and len(entries) == len(set(entries))
+
+
+def test_shingles_of_a_large_batch_take_little_memory():
+    # made up for the test: 4 MB of text in one batch
+    texts = [" ".join(f"{i}w{j}" for j in range(500)) for i in range(1200)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(1200), pa.int64()), "text": texts})
+    every = SimpleNamespace(value=np.full(bitmap.WORDS, 2**64 - 1, dtype=np.uint64))
+    run = _first_index(5, 80, SimpleNamespace(value=np.empty(0, dtype=np.uint64)), every)
+    tracemalloc.start()
+    try:
+        assert sum(b.num_rows for b in run([batch])) == 1200 * 100
+        assert tracemalloc.get_traced_memory()[1] < 25e6
+    finally:
+        tracemalloc.stop()
