@@ -1,5 +1,6 @@
 """Steps of the near duplicate join that run within tasks."""
 
+import time
 import tracemalloc
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from pennant.llm import bitmap
-from pennant.llm.near_duplicates import _first_index, repeated
+from pennant.llm.near_duplicates import _first_index, near_duplicates, repeated
 
 
 def test_repeated_shingles_are_counted_once_for_every_set():
@@ -40,3 +41,19 @@ def test_shingles_of_a_large_batch_take_little_memory():
         assert tracemalloc.get_traced_memory()[1] < 25e6
     finally:
         tracemalloc.stop()
+
+
+def test_shuffle_files_go_with_the_job_that_wrote_them(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = (files.apply(i).getName() for i in range(files.size()))
+        return {n for n in names if n.startswith("shuffle_") and n.endswith(".data")}
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, was = shuffled(), spark.conf.get(setting)
+    # texts made up for the test
+    near_duplicates(spark.createDataFrame([(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "h i j k l m n")], "doc_id long, text string"))
+    end = time.time() + 20
+    while (left := shuffled() - before) and time.time() < end:
+        time.sleep(0.2)
+    assert not left and spark.conf.get(setting) == was
