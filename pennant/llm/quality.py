@@ -36,6 +36,10 @@ HANDED, SURE = 0.1, 0.95
 #: A document is kept unless its score is below this; well under 0.5, as losing a good document costs more.
 KEEP_FROM = 0.2
 METADATA_SLOTS = 256
+#: Labelled documents whose features are spelled out at a time on Spark's driver.
+BLOCK = 500
+#: So many tasks' sums are added up in one task, and at most so many reach Spark's driver.
+TOGETHER = 8
 #: Bins per unit of a logit in which documents are ranked, and the largest logit.
 FINE, LARGEST = 64, 30
 
@@ -75,7 +79,7 @@ def metadata_slots(source: list, lang: list, n_chars: list) -> np.ndarray:
 
 def metadata_features(slots: np.ndarray) -> np.ndarray:
     """1 in each of a document's slots, 0 elsewhere."""
-    out = np.zeros((len(slots), METADATA_SLOTS))
+    out = np.zeros((len(slots), METADATA_SLOTS), dtype=np.uint8)
     out[np.arange(len(slots))[:, None], slots] = 1
     return out
 
@@ -90,18 +94,26 @@ class Logistic:
         return np.clip((x - self.mean) / self.scale @ self.weight[:-1] + self.weight[-1], -LARGEST, LARGEST)
 
 
+def _blocks(n: int) -> list[slice]:
+    return [slice(i, i + BLOCK) for i in range(0, n, BLOCK)]
+
+
 def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> Logistic:
     """Ridge-penalized logistic regression by Newton's method, both labels weighted alike."""
-    mean, scale = x.mean(0), np.maximum(x.std(0), 1e-3)
-    a = np.hstack([(x - mean) / scale, np.ones((len(x), 1))])
-    weight = np.zeros(a.shape[1])
+    mean = x.mean(0)
+    scale = np.maximum(np.sqrt(sum(((x[b] - mean) ** 2).sum(0) for b in _blocks(len(x))) / len(x)), 1e-3)
+    weight = np.zeros(x.shape[1] + 1)
     share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
     each = np.where(y > 0.5, 0.5 / share, 0.5 / (1 - share))
     penalty = np.append(np.full(x.shape[1], ridge), 1e-3)
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(a @ weight, -30, 30)))
-        slope = a.T @ (each * (p - y)) + penalty * weight
-        step = np.linalg.solve((a.T * (each * np.maximum(p * (1 - p), 1e-5))) @ a + np.diag(penalty), slope)
+        slope, curve = penalty * weight, np.diag(penalty)
+        for b in _blocks(len(x)):
+            a = np.hstack([(x[b] - mean) / scale, np.ones((len(x[b]), 1))])
+            p = 1 / (1 + np.exp(-np.clip(a @ weight, -30, 30)))
+            slope += a.T @ (each[b] * (p - y[b]))
+            curve += (a.T * (each[b] * np.maximum(p * (1 - p), 1e-5))) @ a
+        step = np.linalg.solve(curve, slope)
         weight -= step * min(1.0, 4 / max(np.abs(step).max(), 1e-9))
     return Logistic(mean, scale, weight)
 
@@ -172,27 +184,33 @@ def _newton_step(model: Logistic, sums: np.ndarray, ridge: float = 1.0) -> tuple
 
 
 def _total(pool: DataFrame, sums) -> np.ndarray:
-    """``sums(views, luck)`` added up over all unlabelled documents, first in each task, then in a few groups of tasks."""
+    """``sums(views, luck)`` added up over all unlabelled documents: in each task, then in groups of tasks until few are left."""
 
     def add(batches):
-        from pyspark import TaskContext
-
-        total = None
+        total = 0
         for batch in batches:
             for text, slots, luck in zip(*(batch.column(c) for c in ("text", "slots", "luck")), strict=True):
                 luck = np.frombuffer(luck.as_py())
                 views = [np.frombuffer(text.as_py(), np.float32).reshape(len(luck), -1).astype(np.float64), metadata_features(np.frombuffer(slots.as_py(), np.uint8).reshape(-1, 4))]
-                own = sums(views, luck)
-                total = own if total is None else total + own
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId() % 16]), pa.array([total.tobytes()], pa.binary())], ["part", "sums"])
+                total = total + sums(views, luck)
+        yield from row(total)
+
+    def join(batches):
+        total = 0
+        for batch in batches:
+            for own in batch.column("sums"):
+                total = total + np.frombuffer(own.as_py())
+        yield from row(total)
 
-    def join(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(x.as_py()) for x in table["sums"])
-        return pa.table({"sums": pa.array([total.tobytes()], pa.binary())})
+    def row(total):
+        if isinstance(total, np.ndarray):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
 
-    rows = pool.mapInArrow(add, "part long, sums binary").groupBy("part").applyInArrow(join, "sums binary").collect()
-    return sum(np.frombuffer(r.sums) for r in rows)
+    rows, parts = pool.mapInArrow(add, "sums binary"), pool.rdd.getNumPartitions()
+    while parts > TOGETHER:
+        parts = -(-parts // TOGETHER)
+        rows = rows.repartition(parts).mapInArrow(join, "sums binary")
+    return sum(np.frombuffer(r.sums) for r in rows.collect())
 
 
 def _cuts(counts: np.ndarray, few: int) -> tuple[float, float]:
@@ -214,7 +232,8 @@ def co_train(views: list[np.ndarray], label: np.ndarray, pool: DataFrame, rounds
     rest, taught = known[::4], np.setdiff1d(known, known[::4])
     if len(np.unique(label[taught])) < 2 or len(np.unique(label[rest])) < 2:
         rest = taught = known
-    models = [logistic(v[taught], label[taught]) for v in views]
+    shown, told = [v[taught] for v in views], label[taught]
+    models = [logistic(v, told) for v in shown]
     pool = publish(pool.sparkSession, pool.mapInArrow(_packed, "text binary, slots binary, luck binary"), "quality_features")
     turns, bins = [], 2 * LARGEST * FINE + 1
     for _ in range(rounds if not pool.isEmpty() else 0):
@@ -233,8 +252,8 @@ def co_train(views: list[np.ndarray], label: np.ndarray, pool: DataFrame, rounds
                 return np.concatenate([_newton_sums(m, v, y).ravel() for m, v, y in zip(models, views, _handed(turns, views, luck), strict=True)])
 
             all_, at, steps = _total(pool, sums), 0, []
-            for m, v in zip(models, views, strict=True):
-                own = _newton_sums(m, v[taught], label[taught])
+            for m, v in zip(models, shown, strict=True):
+                own = sum(_newton_sums(m, v[b], told[b]) for b in _blocks(len(told)))
                 steps.append(_newton_step(m, own + all_[at : at + own.size].reshape(own.shape)))
                 at += own.size
             models = [m for m, _ in steps]
@@ -252,10 +271,10 @@ def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def _features(batches):
+    """Each document's features as bytes, which take little room where they are gathered."""
     for batch in by_size(batches, "text"):
-        both = np.hstack(_views(batch))
-        at = (np.arange(len(both) + 1) * both.shape[1]).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.ListArray.from_arrays(pa.array(at), pa.array(both.ravel()))], ["doc_id", "label", "features"])
+        columns = [pa.array([row.tobytes() for row in x], pa.binary()) for x in (text_features(batch.column("text")), _slots(batch))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), *columns], ["doc_id", "label", "text", "slots"])
 
 
 def _packed(batches):
@@ -270,11 +289,12 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Co-train on at most ``sample`` documents of either label, ``labels(doc_id, quality)``, and all other documents."""
     chosen = F.broadcast(publish(docs.sparkSession, balanced_ids(labels, "quality", sample), "quality_sample"))
     docs = docs.select("doc_id", "text", "source", "lang", F.col("n_chars").cast("long"))
-    rows = docs.join(chosen, "doc_id").mapInArrow(_features, "doc_id long, label int, features array<double>").toPandas()
-    rows = rows.sort_values("doc_id", kind="stable")
-    both = np.stack(rows["features"].to_numpy()) if len(rows) else np.zeros((0, text_features(pa.array([""])).shape[1] + METADATA_SLOTS))
+    rows = docs.join(chosen, "doc_id").mapInArrow(_features, "doc_id long, label int, text binary, slots binary").toArrow()
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+    text, slots = (np.frombuffer(b"".join(rows[c].to_pylist()), kind) for c, kind in (("text", np.float64), ("slots", np.uint8)))
+    views = [text.reshape(len(rows), text_features(pa.array([""])).shape[1])[order], metadata_features(slots.reshape(len(rows), 4)[order])]
     others = docs.join(chosen, "doc_id", "left_anti").withColumn("luck", F.xxhash64("doc_id", "text"))
-    return co_train([both[:, :-METADATA_SLOTS], both[:, -METADATA_SLOTS:]], rows["label"].to_numpy(dtype=np.float64), others)
+    return co_train(views, rows["label"].to_numpy()[order].astype(np.float64), others)
 
 
 def quality(docs: DataFrame, model: Model) -> DataFrame:
